@@ -1,7 +1,10 @@
-"""Text expressions: empty-to-null and label normal forms."""
+"""Text expressions: empty-to-null and normal forms of names and labels."""
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,15 +25,26 @@ def strings_empty_as_null(df: DataFrame) -> DataFrame:
     )
 
 
-def collapse_whitespace(c: Column) -> Column:
-    """Trim white space at both ends and make every inner run one space."""
-    return F.trim(F.regexp_replace(c, r"\s+", " "))
+def _fold(s: str | None, nfc: bool) -> str | None:
+    if s is None:
+        return None
+    if nfc:
+        s = unicodedata.normalize("NFC", s)
+    return " ".join(s.split()).casefold()
 
 
-def folded_label(c: Column) -> Column:
-    """Normal form of a label: trimmed, inner white space collapsed, case folded.
+@F.pandas_udf(T.StringType())
+def folded_label(labels: pd.Series) -> pd.Series:
+    """Label normal form: trimmed, inner white-space runs made one space, case folded.
 
-    ``lower`` is Spark's full-Unicode lower-casing, which is how case variants of
-    the same label compare equal.
+    Spark has no Unicode case folding (``lower`` keeps 'ß', folding gives 'ss'),
+    so this small helper runs vectorised over Arrow batches.
     """
-    return F.lower(collapse_whitespace(c))
+    return labels.map(lambda s: _fold(s, nfc=False))
+
+
+@F.pandas_udf(T.StringType())
+def folded_name(names: pd.Series) -> pd.Series:
+    """Person-name normal form: white space collapsed, Unicode NFC, case folded; empty gives null."""
+    out = names.map(lambda s: _fold(s, nfc=True))
+    return out.where(out != "", None)
