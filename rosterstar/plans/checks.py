@@ -220,3 +220,13 @@ def required_null_counts(spark: SparkSession, root: str) -> DataFrame:
 ENFORCE_REQUIRED_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, COUNT(*) - COUNT({c}) AS nulls FROM ({WIDE_ROWS_SQL}) w" for c in REQUIRED_COLUMNS
 )
+
+
+LABEL_VARIANTS_SQL = "WITH lk AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{d.table}' AS lookup, CAST({d.key} AS BIGINT) AS key_value, {d.label} AS label, "
+    f"lower(trim(regexp_replace({d.label}, '\\s+', ' ', 'g'))) AS normal_form FROM {d.table}"
+    for d in STAR_DIMENSIONS
+) + """)
+SELECT lookup, key_value, label, normal_form FROM lk
+WHERE (lookup, normal_form) IN (SELECT lookup, normal_form FROM lk GROUP BY 1, 2 HAVING COUNT(DISTINCT key_value) > 1)
+"""
