@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.operators import quality as Q
+from rosterstar.operators.linkage import link_person_records as link_records
 from rosterstar.operators.schema import null_counts, rename_positional
 from rosterstar.operators.star import denormalize_star, drop_keys, join_on_keys, join_using
 from rosterstar.plans.published import WIDE_ROWS_SQL
@@ -230,3 +231,8 @@ LABEL_VARIANTS_SQL = "WITH lk AS (" + "\nUNION ALL\n".join(
 SELECT lookup, key_value, label, normal_form FROM lk
 WHERE (lookup, normal_form) IN (SELECT lookup, normal_form FROM lk GROUP BY 1, 2 HAVING COUNT(DISTINCT key_value) > 1)
 """
+
+
+def link_person_records(spark: SparkSession, root: str) -> DataFrame:
+    """Officer ids grouped into persons by shared normal name and birth or appointment date."""
+    return link_records(_officers(spark, root))

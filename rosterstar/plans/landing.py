@@ -15,13 +15,13 @@ from rosterstar.operators.star import denormalize_star
 from rosterstar.session import scratch_dir
 from rosterstar.sinks.csv import write_csv
 from rosterstar.sinks.datasets import publish_parquet, read_parquet
-from rosterstar.sources.landing import classify_lines, extract_date, invalid_lines, valid_records
+from rosterstar.sources.landing import classify_lines, extract_date, invalid_lines, spread_lines, valid_records
 from rosterstar.sources.tables import FileTableSource, load_star_files
 from rosterstar.specs import LABEL_COLUMNS, OFFICER_ATTRIBUTES, OFFICER_COLUMNS
 
 
 def landing_lines(spark: SparkSession, root: str) -> DataFrame:
-    return FileTableSource(root).table(spark, "landing_lines")
+    return spread_lines(FileTableSource(root).table(spark, "landing_lines"))
 
 
 # Reference SQL: every landed line classified and typed (DuckDB dialect).

@@ -67,7 +67,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     adds the 15 officers columns, typed, which are meaningful for valid lines.
     """
     text = strip_one_cr(F.col("line"))
-    staged = lines.withColumn("__text", text).withColumn("__f", split_fields(F.col("__text")))
+    # The split runs once per line inside a generator (one output row per
+    # line): the optimizer cannot copy a generator's output into the later
+    # filters and projections, which would otherwise repeat the split once
+    # per field reference.
+    staged = lines.withColumn("__text", text).select(
+        "*", F.explode(F.array(split_fields(F.col("__text")))).alias("__f")
+    )
     fields = {name: F.col("__f")[i] for i, name in enumerate(OFFICER_COLUMNS)}
     typed, int_ok, date_ok = {}, [], []
     for field in OFFICERS_SCHEMA.fields:
@@ -106,6 +112,19 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Round-robin lines over the cluster's cores when the input has fewer partitions.
+
+    Line files arrive as few large files on small runs; with many input
+    files (the normal case at scale) the scan is already parallel and this
+    is a no-op.
+    """
+    parallelism = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < parallelism:
+        return lines.repartition(parallelism)
+    return lines
+
+
 def valid_records(lines: DataFrame) -> DataFrame:
     """Valid records typed as officers, with ``file``, ``line_no`` and ``landed_at``."""
     classified = classify_lines(lines)
