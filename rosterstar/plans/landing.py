@@ -30,7 +30,7 @@ WITH l AS (
   SELECT file, line_no, landed_at, line, regexp_replace(line, '\r$', '') AS t FROM landing_lines
 ), s AS (
   SELECT *, list_transform(
-      regexp_extract_all(t, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+      regexp_extract_all(',' || t, ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda x: CASE WHEN length(x) >= 2 AND x LIKE '"%"' THEN replace(x[2:length(x) - 1], '""', '"') ELSE x END
     ) AS raw
   FROM l

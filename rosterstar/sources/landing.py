@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 from rosterstar.specs import OFFICER_COLUMNS, OFFICERS_SCHEMA
 
 HEADER = ",".join(OFFICER_COLUMNS)
-# One CSV field after the start or a comma: a quoted field ("" is a quote) or a run of non-commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One CSV field after its leading comma (the line gets one prepended): a quoted
+# field ("" is a quote) or a run of non-commas. Every match holds its comma, so
+# no match is empty and an empty first field is not skipped.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 INTEGER_PATTERN = r"^-?[0-9]+(\.0)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -40,7 +42,7 @@ def strip_one_cr(line: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """CSV fields of one line, unquoted, with empty fields as null."""
-    raw = F.regexp_extract_all(text, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(FIELD_PATTERN), 1)
 
     def clean(f: Column) -> Column:
         quoted = f.startswith('"') & f.endswith('"') & (F.length(f) >= 2)
