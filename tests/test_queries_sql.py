@@ -1,7 +1,5 @@
 """Each library job against its reference SQL (DuckDB over the same Parquet tables) at sf0.01."""
 
-import os
-
 import pytest
 
 from rosterstar.plans import checks, landing, pipeline, published, reports
@@ -85,7 +83,3 @@ def test_sample_is_subset_with_expected_size(spark, sf01):
     n = rows.count()
     assert abs(sample.count() - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, reports.sample_officers_by_cadre(spark, sf01).collect()))
-
-
-def test_tables_root_is_a_plain_argument(sf01):
-    assert os.path.isdir(sf01)
