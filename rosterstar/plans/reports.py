@@ -299,11 +299,31 @@ FROM (SELECT cadre, id, MIN(date_of_appointment) AS doa, MIN(date_of_birth) AS d
 # -- estimates and samples ---------------------------------------------------------------------
 
 
+# Groups whose sketch estimate is at most this many ids are counted exactly:
+# a HyperLogLog register collision costs a whole id there (20% of five).
+EXACT_DISTINCT_BELOW = 2_000
+
+
+def approx_distinct_by(rows: DataFrame, group: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+    """Distinct ids per group: HyperLogLog++ for large groups, exact counts for small ones.
+
+    Large groups, where an exact count is expensive, keep the sketch estimate
+    (relative std. dev. ``rsd``); small groups are recounted exactly from
+    their own rows, which is cheap because they are small.
+    """
+    sketch = rows.groupBy(group).agg(F.approx_count_distinct("id", rsd).alias("__est"))
+    small = sketch.where(F.col("__est") <= exact_below).select(F.col(group).alias("__g"))
+    if small.count() <= 1_000_000:
+        small = F.broadcast(small)
+    small_rows = rows.join(small, rows[group].eqNullSafe(small["__g"]), "left_semi")
+    exact = small_rows.groupBy(group).agg(F.countDistinct("id").alias("__exact")).withColumnRenamed(group, "__g")
+    joined = sketch.join(exact, sketch[group].eqNullSafe(exact["__g"]), "left")
+    return joined.select(group, F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("approx_officers"))
+
+
 def approx_distinct_officers_by_location(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct officers per location (1% relative std. dev.)."""
-    return published_rows(spark, root).groupBy("location").agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_officers")
-    )
+    """Estimated distinct officers per location, within a few percent of the exact count."""
+    return approx_distinct_by(published_rows(spark, root), "location", rsd)
 
 
 def approx_age_quantiles_by_pay_level(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
