@@ -16,12 +16,12 @@ from rosterstar.operators.star import denormalize_star, drop_keys, join_on_keys,
 from rosterstar.plans.published import WIDE_ROWS_SQL
 from rosterstar.session import scratch_dir
 from rosterstar.sinks.datasets import publish_parquet, read_parquet
-from rosterstar.sources.tables import FileTableSource, load_star_files
+from rosterstar.sources.tables import FileTableSource, load_star_files, spread_if_few_partitions
 from rosterstar.specs import OFFICER_COLUMNS, REQUIRED_COLUMNS, STAR_DIMENSIONS
 
 
 def _officers(spark: SparkSession, root: str) -> DataFrame:
-    return FileTableSource(root).table(spark, "officers")
+    return spread_if_few_partitions(FileTableSource(root).table(spark, "officers"))
 
 
 def date_anomalies(spark: SparkSession, root: str) -> DataFrame:

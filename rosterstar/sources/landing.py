@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterstar.sources.tables import spread_if_few_partitions
 from rosterstar.specs import OFFICER_COLUMNS, OFFICERS_SCHEMA
 
 HEADER = ",".join(OFFICER_COLUMNS)
@@ -115,16 +116,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def spread_lines(lines: DataFrame) -> DataFrame:
-    """Round-robin lines over the cluster's cores when the input has fewer partitions.
-
-    Line files arrive as few large files on small runs; with many input
-    files (the normal case at scale) the scan is already parallel and this
-    is a no-op.
-    """
-    parallelism = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < parallelism:
-        return lines.repartition(parallelism)
-    return lines
+    """Spread landed lines over the cores when they arrive as few large files."""
+    return spread_if_few_partitions(lines)
 
 
 def valid_records(lines: DataFrame) -> DataFrame:

@@ -72,6 +72,20 @@ class JdbcTableSource:
             raise MissingTableError(f"source table {name!r} could not be read: {exc}") from exc
 
 
+def spread_if_few_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin rows over the cluster's cores when the scan yields fewer partitions.
+
+    A large table stored as one file with one row group scans as a single
+    task; everything downstream of the scan (joins against broadcast lookups,
+    map-side aggregation) would then run in that one task. With many input
+    files, the normal case at scale, this is a no-op.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 @dataclass
 class Star:
     """A fact table and its lookups, in join order."""
@@ -81,7 +95,7 @@ class Star:
 
 
 def load_star(spark: SparkSession, source, dims=STAR_DIMENSIONS, fact: str = "officers") -> Star:
-    return Star(source.table(spark, fact), [(d, source.table(spark, d.table)) for d in dims])
+    return Star(spread_if_few_partitions(source.table(spark, fact)), [(d, source.table(spark, d.table)) for d in dims])
 
 
 def load_star_files(spark: SparkSession, root: str) -> Star:
