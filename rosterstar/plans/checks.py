@@ -1,6 +1,6 @@
 """Data-quality jobs over the source tables under a root folder.
 
-Each job is a function of (spark, root) returning a DataFrame; the reference
+Each job is a function of (spark, root) returning a DataFrame; the checking
 SQL beside it states the same result for DuckDB over the same tables.
 """
 

@@ -24,7 +24,7 @@ def landing_lines(spark: SparkSession, root: str) -> DataFrame:
     return spread_lines(FileTableSource(root).table(spark, "landing_lines"))
 
 
-# Reference SQL: every landed line classified and typed (DuckDB dialect).
+# Checking SQL: every landed line classified and typed (DuckDB dialect).
 CLASSIFIED_LINES_SQL = r"""
 WITH l AS (
   SELECT file, line_no, landed_at, line, regexp_replace(line, '\r$', '') AS t FROM landing_lines

@@ -310,7 +310,7 @@ def snapshot_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_tables(spark, FileTableSource(root), SOURCE_TABLES, scratch_dir(spark, "snapshot") + "/input")
 
 
-# -- reference SQL (DuckDB) --------------------------------------------------------------------------
+# -- checking SQL (DuckDB) --------------------------------------------------------------------------
 
 _TEXT_COLUMNS = ["name", "gender", "job_status", "qual_type", "source", "post_type", "dept_type", "domicile", "cadre", "location", "pay_level"]
 # The wide rows as any CSV hop returns them: empty strings read as null.

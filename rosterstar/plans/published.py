@@ -17,7 +17,7 @@ from rosterstar.operators.star import denormalize_star
 from rosterstar.sources.tables import load_star_files
 from rosterstar.specs import REQUIRED_COLUMNS
 
-# Reference SQL of the wide rows over the nine source tables.
+# Checking SQL of the wide rows over the nine source tables.
 WIDE_ROWS_SQL = """
 SELECT o.id, o.name, o.gender, o.date_of_birth, o.date_of_appointment, o.job_status, o.wef_date,
        q.qual_type, s.source, p.post_type, d.dept_type, dm.domicile, c.cadre, l.location, pl.pay_level
@@ -32,7 +32,7 @@ JOIN location_info l ON o.loc_id = l.loc_id
 JOIN pay_level_info pl ON o.level_id = pl.level_id
 """
 
-# Reference SQL of the published rows (wide rows, empty text as null, REQUIRED filled).
+# Checking SQL of the published rows (wide rows, empty text as null, REQUIRED filled).
 PUBLISHED_ROWS_SQL = f"""
 SELECT * FROM (
   SELECT id, NULLIF(name, '') AS name, NULLIF(gender, '') AS gender, date_of_birth, date_of_appointment,

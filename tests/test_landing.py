@@ -41,7 +41,7 @@ def test_header_with_byte_order_mark_is_not_ok(spark):
 
 
 def _python_reason(text):
-    """Brute-force reference of the landing rules with Python's csv module."""
+    """Brute-force version of the landing rules with Python's csv module."""
     import csv
     import re
 

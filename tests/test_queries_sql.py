@@ -1,4 +1,4 @@
-"""Each library job against its reference SQL (DuckDB over the same Parquet tables) at sf0.01."""
+"""Each library job against its checking SQL (DuckDB over the same Parquet tables) at sf0.01."""
 
 import pytest
 
@@ -60,7 +60,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, sf01, name):
+def test_job_matches_checking_sql(spark, sf01, name):
     job, sql = CASES[name]
     assert_same(job(spark, sf01), sql, sf01)
 
