@@ -1,13 +1,10 @@
 """Linking records of the same person across ids: connected components over shared keys.
 
-Rows are linked when they share a key (for people: the normal form of the
-name together with a birth date or an appointment date). Ids are the nodes of
-a bipartite graph whose other side is the keys; each id ends labelled with
-the smallest id of its component. No pairs are ever formed: every round is
-two aggregations, "smallest label per key" and "smallest key label per id",
-so a key shared by very many ids costs one grouped minimum, not a quadratic
-blow-up. Labels only decrease, so the rounds stop once none changes; each
-round's labels are checkpointed to cut the lineage.
+Rows are linked when they share a key (for people: the normal form of the name together with a birth date or an
+appointment date). Each id is linked to the smallest id of its key, so a key shared by very many ids costs one grouped
+minimum and no pairs, and keys with a single id drop out at once. Components then form by two alternating steps, each of
+which moves links to a smaller neighbour: chains halve from round to round instead of passing labels link by link. Each
+round's links are checkpointed to cut the lineage.
 """
 
 from __future__ import annotations
@@ -16,23 +13,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterstar.functions.text import folded_name
+from rosterstar.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
-    """(node, component) for every node in ``edges``; component is the smallest node id linked to it."""
-    e = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).where(F.col("key").isNotNull()).distinct().checkpoint()
-    labels = e.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
+def components_of_links(links: DataFrame, left: str = "a", right: str = "b") -> DataFrame:
+    """(node, component) for every node of a link between two different nodes; component is the smallest node it reaches."""
+    checkpoint_root(links.sparkSession)
+    high, low = F.greatest(left, right).alias("node"), F.least(left, right).alias("near")
+    links = links.select(high, low).where("node != near").distinct().checkpoint()
+    state = None
     while True:
-        per_key = e.join(labels, "node").groupBy("key").agg(F.min("component").alias("kc"))
-        proposed = e.join(per_key, "key").groupBy("node").agg(F.min("kc").alias("p"))
-        updated = labels.join(proposed, "node", "left").select(
-            "node", F.least(F.col("component"), F.coalesce(F.col("p"), F.col("component"))).alias("component"),
-            (F.col("p") < F.col("component")).alias("__moved"),
-        ).checkpoint()
-        moved = updated.where(F.col("__moved")).count()
-        labels = updated.drop("__moved")
-        if moved == 0:
-            return labels.withColumnRenamed("node", node)
+        # The same links twice running mean that each node is linked to its component's smallest node alone.
+        found = links.agg(F.count("*").alias("n"), F.sum(F.xxhash64("node", "near").cast("decimal(38,0)")).alias("sum")).first()
+        if found == state or found["n"] == 0:
+            return links.select("node", F.col("near").alias("component")).unionByName(links.select(F.col("near").alias("node"), F.col("near").alias("component")).distinct())
+        state = found
+        # Larger neighbours of each node move to the smallest node around it.
+        both = links.unionByName(links.select(F.col("near").alias("node"), F.col("node").alias("near")))
+        least = both.groupBy("node").agg(F.min("near").alias("least"))
+        moved = both.where("near > node").join(least, "node").select(F.col("near").alias("node"), F.least("node", "least").alias("near")).distinct()
+        # Then each node and its smaller neighbours move to the smallest of these.
+        least = moved.groupBy("node").agg(F.min("near").alias("least"))
+        joined = moved.join(least, "node")
+        links = joined.select("node", F.col("least").alias("near")).unionByName(joined.where("near != least").select(F.col("near").alias("node"), F.col("least").alias("near"))).distinct().checkpoint()
+
+
+def connected_components(edges: DataFrame, node: str = "node", key: str = "key") -> DataFrame:
+    """(node, component) for every node with a key; component is the smallest node that shared keys link it to."""
+    keyed = edges.select(F.col(node).alias("node"), F.col(key).alias("key")).where(F.col("key").isNotNull() & F.col("node").isNotNull())
+    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
+    components = components_of_links(keyed.join(shared, "key").select("node", "first"), "node", "first")
+    found = keyed.select("node").distinct().join(components, "node", "left")
+    return found.select(F.col("node").alias(node), F.coalesce("component", "node").alias("component"))
 
 
 def person_link_keys(rows: DataFrame, id_col: str = "id", name_col: str = "name", date_cols=("date_of_birth", "date_of_appointment")) -> DataFrame:
