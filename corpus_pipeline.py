@@ -16,7 +16,13 @@ from rosterstar.llm.near_duplicates import near_duplicates
 from rosterstar.llm.packing import pack_documents
 from rosterstar.llm.quality import keep_good_documents, train_quality_model
 from rosterstar.llm.secrets import hide_secrets
-from rosterstar.llm.tokens import read_vocabulary, saved, vocabulary_path
+from rosterstar.llm.tables import saved, sent_if_small
+from rosterstar.llm.tokens import read_vocabulary, vocabulary_path
+
+
+def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ids are not among the dropped ones."""
+    return docs.join(sent_if_small(saved(dropped.select("doc_id"), "dropped")), "doc_id", "left_anti").select(*docs.columns)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -26,13 +32,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, near_duplicates(docs).where("not kept"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop documents that repeat a passage of a benchmark item."""
     found = find_contamination(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, found.where("n_hit > 0"))
 
 
 def hide_found_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

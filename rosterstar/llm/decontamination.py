@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterstar.llm.tokens import saved
+from rosterstar.llm.tables import saved
 from rosterstar.llm.words import ALPHANUMERIC_LOWER, Block, text_blocks
 
 WINDOW = 10

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterstar.llm.tokens import saved
+from rosterstar.llm.tables import saved, sent_if_small
 from rosterstar.llm.words import SPACED_LOWER, Block, mix, text_blocks
 from rosterstar.operators.linkage import components_of_links
 
@@ -90,7 +90,7 @@ def full_sets(texts: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
                 values, bounds = shingle_sets(block, shingle)
                 yield pa.RecordBatch.from_pydict({"id": batch["id"].slice(block.first_row, block.rows), "grams": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))})
 
-    chosen = texts.join(wanted.select("id").distinct(), "id", "left_semi")
+    chosen = texts.join(sent_if_small(saved(wanted.select("id").distinct(), "wanted")), "id", "left_semi")
     return chosen.mapInArrow(run, f"id {texts.schema['id'].dataType.simpleString()}, grams array<long>").dropDuplicates(["id"])
 
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterstar.llm.tokens import encode_pieces, read_vocabulary, saved, vocabulary_path
+from rosterstar.llm.tables import saved
+from rosterstar.llm.tokens import encode_pieces, read_vocabulary, vocabulary_path
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 10_000

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterstar.llm.tokens import saved
+from rosterstar.llm.tables import saved, sent_if_small
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order of reports, each with its pattern.
@@ -119,7 +119,7 @@ def discovery_limit(tests: DataFrame, false_share: float) -> float:
 def hide_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents with every span replaced by `[secret]`; other columns stay as they are. Ids must be unique."""
     spans = find_secrets(documents, id_column=id_column, text_column=text_column).where(F.size("spans") > 0)
-    spans = spans.select(F.col(id_column).alias("__id"), F.col("spans").alias("__spans"))
+    spans = sent_if_small(saved(spans.select(F.col(id_column).alias("__id"), F.col("spans").alias("__spans")), "spans"))
     text = F.col(text_column)
 
     def cut(done: Column, span: Column) -> Column:
