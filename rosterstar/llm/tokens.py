@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_PARTS = 500_000
+CACHED_PARTS = 700_000
 LONGEST_CACHED = 40
 _LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 #: A word with the space before it, or a stretch between words. Letters after an apostrophe stay with it.
@@ -52,7 +53,7 @@ class Encoder:
     def _part(self, part: str, following: str) -> bytes:
         """Ids of a part that is not among the recent ones."""
         if part[-1].isalpha() and "'" not in part:
-            ids = self.older.get(part) or np.array([t.id for t in self.model.tokenize(part.translate(self.symbols))], "<u4").tobytes()
+            ids = self.older.get(part) or array("I", [t.id for t in self.model.tokenize(part.translate(self.symbols))]).tobytes()
         elif _OPEN_SPACE.search(part):  # its last character stands alone if a letter follows
             return self._whole(part + "a")[:-4] if following[:1].isalpha() else self._whole(part)
         else:
@@ -68,9 +69,14 @@ class Encoder:
             return self._whole(text)
         parts = _PARTS.findall(text)
         found = list(map(self.recent.get, parts))
-        if None in found:
-            found = [self._part(part, following) if ids is None else ids for part, following, ids in zip(parts, [*parts[1:], ""], found)]
-        return b"".join(found)
+        parts.append("")
+        try:
+            at = 0
+            while True:
+                at = found.index(None, at)
+                found[at] = self._part(parts[at], parts[at + 1])
+        except ValueError:  # every part has its ids
+            return b"".join(found)
 
 
 @lru_cache(maxsize=2)
