@@ -24,6 +24,7 @@ from rosterstar.session import scratch_dir
 BLOCK_IDS = 65_536
 CHUNK_IDS = 1 << 20
 END_ID = 2
+CACHED_PARTS = 700_000
 
 
 def to_planes(ids: bytes, block_ids: int = BLOCK_IDS) -> list[bytes]:
@@ -50,7 +51,7 @@ def write_token_files(documents: DataFrame, path: str, vocabulary: str, end_id:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = worker_encoder(shared.value), TaskContext.get().partitionId()
+        encoder, shard = worker_encoder(shared.value, CACHED_PARTS), TaskContext.get().partitionId()
         state = {"chunk": 0, "before": 0}
 
         def chunk(owners: list[pa.Scalar], parts: list[bytes]) -> pa.RecordBatch:

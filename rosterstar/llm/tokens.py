@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_PARTS = 700_000
+CACHED_PARTS = 350_000
 LONGEST_CACHED = 40
 _LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 #: A word with the space before it, or a stretch between words. Letters after an apostrophe stay with it.
@@ -33,7 +33,7 @@ _OPEN_SPACE = re.compile(r"\s\s\Z")
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids; control strings in a text are ordinary text."""
 
-    def __init__(self, vocabulary: str) -> None:
+    def __init__(self, vocabulary: str, cached_parts: int = CACHED_PARTS) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -44,6 +44,7 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         letters = re.findall(f"[{_LETTERS} ]", "".join(map(chr, range(0x250))))
         self.symbols = {ord(c): "".join(part for part, _ in split(normal(c))) for c in letters}
+        self.cached_parts = cached_parts
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -59,7 +60,7 @@ class Encoder:
         else:
             ids = self.older.get(part) or self._whole(part)
         if len(part) <= LONGEST_CACHED:
-            if len(self.recent) >= CACHED_PARTS:
+            if len(self.recent) >= self.cached_parts:
                 self.older, self.recent = self.recent, {}
             self.recent[part] = ids
         return ids
@@ -80,9 +81,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def worker_encoder(vocabulary: str) -> Encoder:
-    """One encoder per worker process and vocabulary, kept between tasks."""
-    return Encoder(vocabulary)
+def worker_encoder(vocabulary: str, cached_parts: int = CACHED_PARTS) -> Encoder:
+    """One encoder per worker process and vocabulary, kept between tasks. A thousand cached parts take about 0.2 MB."""
+    return Encoder(vocabulary, cached_parts)
 
 
 def read_vocabulary(path: str) -> str:
@@ -124,7 +125,7 @@ def encode_pieces(documents: DataFrame, vocabulary: str, end_id: int, piece_leng
                     rows.append(row); pieces.append(piece); starts.append(start); lengths.append(stop - start)
                     parts.append(ids[4 * start:4 * stop])
                 size += len(ids)
-                if size > 8_000_000 or row == batch.num_rows - 1:
+                if size > 2_000_000 or row == batch.num_rows - 1:
                     yield pa.RecordBatch.from_pydict({"id": batch["id"].take(pa.array(rows, pa.int64())), "piece": pa.array(pieces, pa.int32()), "start": pa.array(starts, pa.int64()),
                                                       "length": pa.array(lengths, pa.int64()), "ids": pa.array(parts, pa.binary())})
                     rows, pieces, starts, lengths, parts, size = [], [], [], [], [], 0
