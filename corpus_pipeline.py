@@ -47,8 +47,8 @@ def hide_found_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Place every document's tokens in sequences of 2048."""
-    return pack_documents(docs, read_vocabulary(vocabulary_path("byte_bpe_50k.json")))
+    """Place every document's tokens in sequences of 2048. Workers still hold memory of earlier stages, so they cache little."""
+    return pack_documents(docs, read_vocabulary(vocabulary_path("byte_bpe_50k.json")), cached_parts=50_000)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

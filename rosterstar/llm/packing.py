@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.llm.tables import saved
-from rosterstar.llm.tokens import encode_pieces, read_vocabulary, vocabulary_path
+from rosterstar.llm.tokens import CACHED_PARTS, encode_pieces, read_vocabulary, vocabulary_path
 
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 10_000
@@ -112,12 +112,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0, id_column: str = "doc_id",
-                   text_column: str = "text", with_ids: bool = False) -> DataFrame:
+                   text_column: str = "text", with_ids: bool = False, cached_parts: int = CACHED_PARTS) -> DataFrame:
     """Tokenize documents and place every piece: id, piece, start, length, ids_crc32, sequence_id, offset.
 
     with_ids adds each piece's ids. assemble_sequences() turns such rows into the sequences themselves.
     """
-    pieces = encode_pieces(documents, vocabulary, end_id, capacity, id_column, text_column).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = encode_pieces(documents, vocabulary, end_id, capacity, id_column, text_column, cached_parts).withColumn("ids_crc32", F.crc32("ids"))
     pieces = saved((pieces if with_ids else pieces.drop("ids")).withColumn("__key", F.monotonically_increasing_id()), "pieces")
     places = pack_pieces(pieces.select(F.col("__key").alias("key"), "length"), capacity)
     placed = pieces.join(places, pieces["__key"] == places["key"]).drop("__key", "key")

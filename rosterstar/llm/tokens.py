@@ -104,7 +104,8 @@ def encoded_texts(batch: pa.RecordBatch, encoder: Encoder, end_id: int) -> Itera
         yield row, encoder.encode(text.as_py() or "") + end
 
 
-def encode_pieces(documents: DataFrame, vocabulary: str, end_id: int, piece_length: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_pieces(documents: DataFrame, vocabulary: str, end_id: int, piece_length: int, id_column: str = "doc_id", text_column: str = "text",
+                  cached_parts: int = CACHED_PARTS) -> DataFrame:
     """Token ids of every document and an end id, cut into pieces of at most piece_length.
 
     Returns id, piece (from 0), start (ids of the document before the piece), length, ids (little-endian unsigned 32-bit).
@@ -114,7 +115,7 @@ def encode_pieces(documents: DataFrame, vocabulary: str, end_id: int, piece_leng
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(shared.value)
+        encoder = worker_encoder(shared.value, cached_parts)
         for batch in batches:
             rows, pieces, starts, lengths, parts, size = [], [], [], [], [], 0
             for row, ids in encoded_texts(batch, encoder, end_id):
