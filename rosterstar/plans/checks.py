@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rosterstar.operators import quality as Q
 from rosterstar.operators.linkage import link_person_records as link_records
-from rosterstar.operators.schema import null_counts, rename_positional
+from rosterstar.operators.schema import RequiredColumnsError, enforce_required, rename_positional
 from rosterstar.operators.star import denormalize_star, drop_keys, join_on_keys, join_using
 from rosterstar.plans.published import WIDE_ROWS_SQL
 from rosterstar.session import scratch_dir
@@ -213,9 +213,14 @@ RENAME_POSITIONAL_SQL = "SELECT loc_id AS code, location AS label FROM location_
 
 
 def required_null_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Null count of each REQUIRED column over the wide rows (empty strings are not null)."""
+    """Null count of each REQUIRED column as the check of the wide rows reports it (empty strings are not null)."""
     star = load_star_files(spark, root)
-    return null_counts(denormalize_star(star.fact, star.dims), REQUIRED_COLUMNS)
+    counts = dict.fromkeys(REQUIRED_COLUMNS, 0)
+    try:
+        enforce_required(denormalize_star(star.fact, star.dims), REQUIRED_COLUMNS)
+    except RequiredColumnsError as error:
+        counts = error.null_counts
+    return spark.createDataFrame(list(counts.items()), "column_name string, nulls bigint")
 
 
 ENFORCE_REQUIRED_SQL = "\nUNION ALL\n".join(

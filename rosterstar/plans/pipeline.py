@@ -20,6 +20,7 @@ from rosterstar.operators.schema import rename_positional, strict_cast
 from rosterstar.operators.star import denormalize_star
 from rosterstar.plans.published import PUBLISHED_ROWS_SQL, WIDE_ROWS_SQL, required_filled, to_published, wide_rows
 from rosterstar.session import new_run_id, scratch_dir
+from rosterstar.sources.csv import scan_csv_typed
 from rosterstar.sinks.csv import export_dataset, promote_dataset, read_csv_dataset, write_csv
 from rosterstar.sinks.datasets import publish_parquet, read_parquet, snapshot_path
 from rosterstar.sinks.warehouse import (
@@ -61,9 +62,9 @@ def snapshot_tables(spark: SparkSession, source, tables, root: str) -> DataFrame
     frames = resolve_tables(spark, source, tables)
     report = []
     for name, df in frames.items():
-        path = f"{root.rstrip('/')}/{name}"
-        write_csv(df, path)
-        report.append((name, path, list(df.columns), df.count()))
+        path = write_csv(df, f"{root.rstrip('/')}/{name}")
+        written = scan_csv_typed(spark, path, df.schema, check=False)
+        report.append((name, path, list(df.columns), written.count()))
     return spark.createDataFrame(report, SNAPSHOT_REPORT_SCHEMA)
 
 
@@ -98,12 +99,13 @@ def etl_staged(spark: SparkSession, source, root: str, dims=STAR_DIMENSIONS, fac
 def etl_direct(spark: SparkSession, source, path: str, dims=STAR_DIMENSIONS, fact: str = "officers") -> DataFrame:
     """Source tables -> star join -> one CSV dataset, in one job with no landing files.
 
-    Returns the joined rows as computed from the sources (empty strings kept).
+    Empty strings are written as quoted fields, so the rows returned are those of the dataset and keep them.
     """
     frames = resolve_tables(spark, source, [fact] + [d.table for d in dims])
     joined = denormalize_star(frames[fact], [(d, frames[d.table]) for d in dims])
-    write_csv(joined, path)
-    return joined
+    text = {"emptyValue": '""', "nullValue": ""}
+    written = write_csv(joined, path, options=text)
+    return scan_csv_typed(spark, written, joined.schema, check=False, nullValue="\u0001", emptyValue="")
 
 
 # -- CSV zone jobs over the tables under a root --------------------------------------------------

@@ -8,12 +8,17 @@ large share of the rows is still spread over many tasks.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterstar.functions.dates import age_in_years, birthday_in_year, calendar_year
 from rosterstar.operators.ranking import row_number_within
-from rosterstar.plans.published import PUBLISHED_ROWS_SQL, published_rows
+from rosterstar.operators.star import denormalize_star
+from rosterstar.plans.published import PUBLISHED_ROWS_SQL, published_rows, to_published
+from rosterstar.sources.tables import FileTableSource
+from rosterstar.specs import STAR_DIMENSIONS
 
 _WITH = f"WITH published AS ({PUBLISHED_ROWS_SQL})\n"
 
@@ -29,12 +34,10 @@ def headcount_with_share(df: DataFrame, whole: str, part: str) -> DataFrame:
         .agg(F.countDistinct("id").alias("officers"), F.grouping_id().alias("__level"))
         .where(F.col("__level") < 3)
     )
-    cells = rolled.where(F.col("__level") == 0).drop("__level")
-    totals = rolled.where(F.col("__level") == 1).select(F.col(whole).alias("__whole"), F.col("officers").alias("__total"))
-    # One total per distinct value of ``whole``: a small side, joined null-safely.
-    return cells.join(totals, cells[whole].eqNullSafe(totals["__whole"]), "inner").select(
-        whole, part, "officers", (F.col("officers") / F.col("__total")).cast("double").alias("share")
-    )
+    # The totals are rows of the same roll-up, so a window over the few rolled-up rows finds them.
+    total = F.max(F.when(F.col("__level") == 1, F.col("officers"))).over(Window.partitionBy(whole))
+    cells = rolled.withColumn("__total", total).where(F.col("__level") == 0)
+    return cells.select(whole, part, "officers", (F.col("officers") / F.col("__total")).cast("double").alias("share"))
 
 
 def with_appointment_year(df: DataFrame) -> DataFrame:
@@ -244,7 +247,7 @@ def officers_reaching_age(spark: SparkSession, root: str, age: int = 60, year: i
     """Published officers whose birthday completing ``age`` falls in ``year``."""
     rows = published_rows(spark, root)
     dob = F.col("date_of_birth")
-    hits = rows.where(F.year(dob) == F.lit(year - age)).select("id", "cadre", "date_of_birth").dropDuplicates()
+    hits = rows.where(dob.between(F.lit(date(year - age, 1, 1)), F.lit(date(year - age, 12, 31)))).select("id", "cadre", "date_of_birth").dropDuplicates()
     return hits.withColumn("reaches_on", birthday_in_year(dob, F.lit(year)))
 
 
@@ -299,31 +302,10 @@ FROM (SELECT cadre, id, MIN(date_of_appointment) AS doa, MIN(date_of_birth) AS d
 # -- estimates and samples ---------------------------------------------------------------------
 
 
-# Groups whose sketch estimate is at most this many ids are counted exactly:
-# a HyperLogLog register collision costs a whole id there (20% of five).
-EXACT_DISTINCT_BELOW = 2_000
-
-
-def approx_distinct_by(rows: DataFrame, group: str, rsd: float = 0.01, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Distinct ids per group: HyperLogLog++ for large groups, exact counts for small ones.
-
-    Large groups, where an exact count is expensive, keep the sketch estimate
-    (relative std. dev. ``rsd``); small groups are recounted exactly from
-    their own rows, which is cheap because they are small.
-    """
-    sketch = rows.groupBy(group).agg(F.approx_count_distinct("id", rsd).alias("__est"))
-    small = sketch.where(F.col("__est") <= exact_below).select(F.col(group).alias("__g"))
-    if small.count() <= 1_000_000:
-        small = F.broadcast(small)
-    small_rows = rows.join(small, rows[group].eqNullSafe(small["__g"]), "left_semi")
-    exact = small_rows.groupBy(group).agg(F.countDistinct("id").alias("__exact")).withColumnRenamed(group, "__g")
-    joined = sketch.join(exact, sketch[group].eqNullSafe(exact["__g"]), "left")
-    return joined.select(group, F.coalesce(F.col("__exact"), F.col("__est")).cast("double").alias("approx_officers"))
-
-
-def approx_distinct_officers_by_location(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct officers per location, within a few percent of the exact count."""
-    return approx_distinct_by(published_rows(spark, root), "location", rsd)
+def approx_distinct_officers_by_location(spark: SparkSession, root: str, sketch_bits: int = 14) -> DataFrame:
+    """Estimated distinct officers per location from one sketch each, within a few percent of the exact count."""
+    sketch = F.hll_sketch_agg("id", sketch_bits)
+    return published_rows(spark, root).groupBy("location").agg(F.hll_sketch_estimate(sketch).cast("double").alias("approx_officers"))
 
 
 def approx_age_quantiles_by_pay_level(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
@@ -338,7 +320,10 @@ def approx_age_quantiles_by_pay_level(spark: SparkSession, root: str, accuracy:
 def sample_officers_by_cadre(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 20240) -> DataFrame:
     """Bernoulli sample of published rows, the same fraction in every cadre.
 
-    Each row is kept independently with probability ``fraction``, so every
-    cadre is sampled at that rate without collecting cadres anywhere.
+    Each officer row is drawn by a hash of the seed and its place in the source files, before any join or shuffle. So a
+    seed gives the same sample on any cluster, and every cadre is sampled at the same rate.
     """
-    return published_rows(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    source = FileTableSource(root)
+    place = F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index")
+    drawn = source.table(spark, "officers").where(F.pmod(place, F.lit(1_000_000_007)) < int(fraction * 1_000_000_007))
+    return to_published(denormalize_star(drawn, [(d, source.table(spark, d.table)) for d in STAR_DIMENSIONS]))

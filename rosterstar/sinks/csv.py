@@ -8,7 +8,10 @@ driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterstar.sinks.datasets import publish, snapshot_path
@@ -16,6 +19,15 @@ from rosterstar.sources.csv import scan_csv_inferred, scan_csv_typed
 from rosterstar.specs import CSV_OPTIONS
 
 
+_QUOTED = r'[",\r\n]|^ | \Z'
+
+
+def _csv_field(text: Column) -> Column:
+    """A value as a CSV field: quoted if it holds a comma, quote or line break, or starts or ends with a space."""
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(text.rlike(_QUOTED.replace(r"\Z", r"\z")), quoted).otherwise(text), F.lit(""))
+
+
 def write_csv(df: DataFrame, root: str, num_files: int | None = None, options: dict | None = None) -> str:
     """Write ``df`` as a header CSV dataset that round-trips its values; returns the snapshot path.
 
@@ -24,8 +36,13 @@ def write_csv(df: DataFrame, root: str, num_files: int | None = None, options: d
     (round-robin) first when a given number of files is wanted.
     """
     out = df.repartition(num_files) if num_files else df
+    if not options:
+        # Spark's writer leaves outer spaces unquoted, so each line is put together here and written as one column.
+        line = F.concat_ws(",", *[_csv_field(F.col(f"`{c}`").cast("string")) for c in df.columns])
+        header = ",".join('"' + c.replace('"', '""') + '"' if re.search(_QUOTED, c) else c for c in df.columns)
+        out, options = out.select(line.alias(header)), {"sep": "\u0001", "quote": "", "escapeQuotes": "false"}
     # An empty string is written as an empty field, exactly like a null.
-    opts = {**CSV_OPTIONS, "emptyValue": "", **(options or {})}
+    opts = {**CSV_OPTIONS, "emptyValue": "", **options}
 
     def write(path: str) -> None:
         out.write.mode("errorifexists").options(**opts).csv(path)
@@ -43,7 +60,7 @@ def read_csv_dataset(spark: SparkSession, root: str, schema: T.StructType | None
     path = snapshot_path(spark, root)
     if schema is None:
         return scan_csv_inferred(spark, path)
-    return scan_csv_typed(spark, [path], schema)
+    return scan_csv_typed(spark, [path], schema, check=False)
 
 
 def promote_dataset(spark: SparkSession, src: str, dst: str, schema: T.StructType | None = None) -> str:
@@ -60,7 +77,7 @@ def export_dataset(spark: SparkSession, src: str, base_uri: str, prefix: str, na
     path = snapshot_path(spark, src)
     header = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
     as_text = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
-    text = scan_csv_typed(spark, [path], as_text)
+    text = scan_csv_typed(spark, [path], as_text, check=False)
     target = "/".join(p.strip("/") for p in [base_uri.rstrip("/"), prefix, name] if p)
     if base_uri.startswith("/"):
         target = "/" + target

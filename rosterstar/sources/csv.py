@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rosterstar.specs import CSV_OPTIONS
@@ -14,11 +15,13 @@ def scan_csv_inferred(spark: SparkSession, path, multiline: bool = False, **opti
     return spark.read.options(**opts).csv(path)
 
 
-def scan_csv_typed(spark: SparkSession, uris, schema: T.StructType, multiline: bool = False, **options) -> DataFrame:
+def scan_csv_typed(spark: SparkSession, uris, schema: T.StructType, multiline: bool = False, check: bool = True, **options) -> DataFrame:
     """Read CSV files against ``schema``: skip each file's first line, bind fields by position.
 
-    Header names are ignored (``enforceSchema``). FAILFAST makes a row with the
-    wrong field count or an unparsable value fail the read once it is parsed.
+    Header names are ignored (``enforceSchema``). A row with the wrong field count
+    or an unparsable value fails the read. Spark parses only the columns that are
+    used, so ``check`` first parses them all in one aggregation; leave it out for
+    files that the same job has written.
     """
     opts = {
         **CSV_OPTIONS,
@@ -28,4 +31,7 @@ def scan_csv_typed(spark: SparkSession, uris, schema: T.StructType, multiline: b
         **options,
     }
     paths = [uris] if isinstance(uris, str) else list(uris)
-    return spark.read.schema(schema).options(**opts).csv(paths)
+    rows = spark.read.schema(schema).options(**opts).csv(paths)
+    if check:
+        rows.agg(*[F.count(F.col(f"`{c}`")) for c in rows.columns]).collect()
+    return rows

@@ -30,11 +30,12 @@ from rosterstar.specs import OFFICER_COLUMNS, OFFICERS_SCHEMA
 
 HEADER = ",".join(OFFICER_COLUMNS)
 # One CSV field after its leading comma (the line gets one prepended): a quoted
-# field ("" is a quote) or a run of non-commas. Every match holds its comma, so
+# field ("" is a quote) up to the next comma, or else a run of non-commas, which
+# keeps text after a closing quote together with the quotes. Every match holds its comma, so
 # no match is empty and an empty first field is not skipped.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
-INTEGER_PATTERN = r"^-?[0-9]+(\.0)?$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+INTEGER_PATTERN = r"^-?[0-9]+(\.0)?\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def strip_one_cr(line: Column) -> Column:
@@ -55,7 +56,7 @@ def split_fields(text: Column) -> Column:
 
 
 def _integer_value(f: Column, dtype: T.DataType) -> Column:
-    digits = F.regexp_replace(f, r"\.0$", "")
+    digits = F.regexp_replace(f, r"\.0\z", "")
     return F.when(f.rlike(INTEGER_PATTERN), digits.try_cast(dtype))
 
 

@@ -59,15 +59,21 @@ class JdbcConnection:
 
 @dataclass(frozen=True)
 class JdbcTableSource:
-    """Tables read whole from a database, one JDBC relation per table."""
+    """Tables read whole from a database, one JDBC relation per table.
+
+    ``splits`` names, for each large table, an integer column and into how many
+    ranges of it to read the table in parallel; the database gives the bounds.
+    """
 
     conn: JdbcConnection
+    splits: dict[str, tuple[str, int]] = field(default_factory=dict)
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        from rosterstar.sources.jdbc import scan_jdbc_table
+        from rosterstar.sources.jdbc import scan_jdbc_table, split_between_bounds
 
         try:
-            return scan_jdbc_table(spark, self.conn, name)
+            split = split_between_bounds(spark, self.conn, name, *self.splits[name]) if name in self.splits else None
+            return scan_jdbc_table(spark, self.conn, name, split)
         except Exception as exc:
             raise MissingTableError(f"source table {name!r} could not be read: {exc}") from exc
 

@@ -65,3 +65,16 @@ def test_second_write_replaces_first_and_uncommitted_snapshot_is_invisible(spark
     with pytest.raises(RuntimeError):
         publish(spark, root, crash)
     assert current_snapshot(spark, root) == before
+
+
+def test_written_fields_quote_outer_spaces_and_the_returned_path_reads_plainly(spark, tmp_uri):
+    df = spark.createDataFrame([(1, " a"), (2, "b "), (3, 'c"d'), (4, "e,f"), (5, None), (6, "g h")], "n int, s string")
+    path = write_csv(df, f"{tmp_uri}/quoted", num_files=1)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == ['1," a"', '2,"b "', '3,"c""d"', '4,"e,f"', "5,", "6,g h", "n,s"]
+    assert spark.read.csv(path, header=True).count() == 6
+
+
+def test_typed_read_fails_on_a_bad_value_in_an_unused_column(spark, tmp_path):
+    (tmp_path / "bad.csv").write_text("a,b\n1,2020-01-01\n2,never\n")
+    with pytest.raises(Exception, match="MALFORMED|Malformed|FAILED_READ|parse"):
+        scan_csv_typed(spark, str(tmp_path), spark.createDataFrame([], "a int, b date").schema).select("a")

@@ -40,6 +40,15 @@ def test_header_with_byte_order_mark_is_not_ok(spark):
     assert classified(spark, HEADER + "\r")[1].header_ok
 
 
+def test_text_after_a_closing_quote_is_kept_and_line_ends_are_strict(spark):
+    # Made-up lines; expected values follow from the rules for a line.
+    rest = "M,1980-01-02,2005-06-07,Active,,21,1,1,1,1,1,5001"
+    rows = [("f.csv", 2, f'1,"Doe" Jr,{rest},1', None), ("f.csv", 3, f"2,Doe,{rest},1\r\r", None), ("f.csv", 4, f'3,"a,b",{rest},1\r', None)]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, line string, landed_at timestamp")
+    got = {r.line_no: (r.kind, r.reason, r.name) for r in classify_lines(lines).collect()}
+    assert got == {2: ("valid", None, '"Doe" Jr'), 3: ("invalid", "bad_integer", "Doe"), 4: ("valid", None, "a,b")}
+
+
 def _python_reason(text):
     """Brute-force version of the landing rules with Python's csv module."""
     import csv
