@@ -24,7 +24,7 @@ from rosterstar.session import scratch_dir
 BLOCK_IDS = 65_536
 CHUNK_IDS = 1 << 20
 END_ID = 2
-CACHED_PARTS = 700_000
+CACHED_PARTS = 1_000_000
 
 
 def to_planes(ids: bytes, block_ids: int = BLOCK_IDS) -> list[bytes]:

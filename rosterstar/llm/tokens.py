@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CACHED_PARTS = 350_000
+CACHED_PARTS = 700_000
 LONGEST_CACHED = 40
 _LETTERS = "A-Za-z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 #: A word with the space before it, or a stretch between words. Letters after an apostrophe stay with it.
@@ -44,6 +44,7 @@ class Encoder:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         letters = re.findall(f"[{_LETTERS} ]", "".join(map(chr, range(0x250))))
         self.symbols = {ord(c): "".join(part for part, _ in split(normal(c))) for c in letters}
+        self.ignores_case = self.symbols[ord("A")] == self.symbols[ord("a")]
         self.cached_parts = cached_parts
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
@@ -68,7 +69,7 @@ class Encoder:
     def encode(self, text: str) -> bytes:
         if _ELSEWHERE.search(text) or not unicodedata.is_normalized("NFC", text):
             return self._whole(text)
-        parts = _PARTS.findall(text)
+        parts = _PARTS.findall(text.lower() if self.ignores_case else text)
         found = list(map(self.recent.get, parts))
         parts.append("")
         try:
