@@ -2,7 +2,8 @@
 
 Every rule is a regular expression over host and path, and names words that any matching URL must hold. Rules are indexed
 by the word that is rarest among the URLs. A URL's words fetch its candidate rules by an equi-join, and only these run
-their expressions. A rule without words is a candidate for every URL.
+their expressions. A rule without words is a candidate for every URL. The rules come from the caller's list, so they are
+few enough to send to every worker; the URLs are never shuffled by word, however common one is.
 
 A site rule such as `example.org/en/` fits its host and all subdomains where the path starts with the rule's; the longest
 fitting site rule decides. Other URLs are blocked if a word pattern matches, else allowed. A null URL, or one without
@@ -62,13 +63,13 @@ def judge_urls(pages: DataFrame, rules: tuple[UrlRule, ...] | list[UrlRule], id_
 
     table = spark.createDataFrame([(r.name, r.action, r.expression, list(r.words), r.site) for r in rules], "name string, action string, expression string, words array<string>, site boolean")
     rule_words = table.select("name", "site", F.explode("words").alias("word"))
-    counts = urls.select(F.explode(words).alias("word")).join(rule_words.select("word").distinct(), "word").groupBy("word").count()
+    counts = urls.select(F.explode(words).alias("word")).join(F.broadcast(rule_words.select("word").distinct()), "word").groupBy("word").count()
     rarest = rule_words.join(counts, "word", "left").groupBy("name", "site").agg(F.min_by("word", F.struct(F.coalesce("count", F.lit(0)), "word")).alias("word"))
     index = table.drop("words").join(rarest, ["name", "site"], "left").fillna("", ["word"])
 
     # The empty word keeps every URL in the result and meets the rules that name no word.
     keyed = urls.withColumn("key", F.monotonically_increasing_id()).withColumn("word", F.explode(F.concat(F.array(F.lit("")), words)))
-    tried = keyed.join(index, "word", "left")
+    tried = keyed.join(F.broadcast(index), "word", "left").where("word = '' or name is not null")
     fits = F.expr("regexp_like(concat(host, path), expression)")
     decided = tried.groupBy("key").agg(
         *[F.first(c).alias(c) for c in ("id", "host", "path")],
