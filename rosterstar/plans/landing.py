@@ -139,6 +139,42 @@ WHERE CAST(timezone('UTC', landed_at) AS DATE) - extract_date >= 1
 """
 
 
+def file_admission(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Compare each landed file with what its sender declared: file, landed_lines, declared_lines, status.
+
+    The declared checksum is the sum of the CRC-32 of each line's bytes, so lines may be counted in any order and a large
+    file by many tasks. Of several declarations of one file the greatest counts.
+    """
+    checksum = F.sum(F.crc32(F.coalesce("line", F.lit("")).cast("binary")))
+    landed = lines.where("file is not null").groupBy("file").agg(F.count("*").alias("landed_lines"), checksum.alias("landed_crc"))
+    declared = manifest.where("file is not null").groupBy("file").agg(F.max(F.struct("line_count", "crc_total")).alias("declared"))
+    status = (
+        F.when(F.col("declared").isNull(), "undeclared")
+        .when(F.col("landed_lines").isNull(), "missing")
+        .when(F.col("landed_lines") < F.col("declared.line_count"), "truncated")
+        .when((F.col("landed_lines") == F.col("declared.line_count")) & (F.col("landed_crc") == F.col("declared.crc_total")), "complete")
+        .otherwise("altered")
+    )
+    return landed.join(declared, "file", "full_outer").select(
+        "file", F.coalesce("landed_lines", F.lit(0)).cast("bigint").alias("landed_lines"), F.col("declared.line_count").cast("bigint").alias("declared_lines"), status.alias("status"))
+
+
+def admit_landed_files(spark: SparkSession, root: str, zone: str | None = None) -> DataFrame:
+    """Load only files that arrived whole.
+
+    Valid records of complete files go to `<zone>/officers`, all lines of other landed files to `<zone>/quarantine`.
+    Returns each file's status, read back from `<zone>/files`.
+    """
+    zone = zone or scratch_dir(spark, "admitted")
+    lines = landing_lines(spark, root)
+    publish_parquet(file_admission(lines, FileTableSource(root).table(spark, "landing_manifest")), f"{zone}/files")
+    files = read_parquet(spark, f"{zone}/files")
+    complete = files.where("status = 'complete'").select("file")
+    publish_parquet(valid_records(lines.join(complete, "file", "left_semi")), f"{zone}/officers")
+    publish_parquet(lines.join(complete, "file", "left_anti"), f"{zone}/quarantine")
+    return files
+
+
 def transform_landing_records(lines: DataFrame, dims) -> DataFrame:
     """Valid records joined to the lookups: wide columns plus the record's file and line."""
     records = valid_records(lines).drop("landed_at")
@@ -231,8 +267,8 @@ FROM g
 def latest_records(records: DataFrame) -> DataFrame:
     """Per id, the valid record with the greatest (landed_at, file, line_no); null ids ignored.
 
-    A max over a struct is a hash aggregate with a map-side partial step, so
-    even an id with very many records is reduced in parallel.
+    The max over a struct has a map-side partial step, so even an id with very
+    many records is reduced in parallel.
     """
     rest = [c for c in OFFICER_COLUMNS if c != "id"]
     best = F.max(F.struct("landed_at", "file", "line_no", *rest)).alias("__best")
@@ -240,24 +276,20 @@ def latest_records(records: DataFrame) -> DataFrame:
 
 
 def reconcile_extract_with_source(spark: SparkSession, root: str) -> DataFrame:
-    """Classify every officer id: only in the snapshot, only in the extracts, same, or different."""
-    officers = FileTableSource(root).table(spark, "officers")
-    latest = latest_records(valid_records(landing_lines(spark, root)))
-    same_cond = [latest[c].eqNullSafe(officers[c]) for c in OFFICER_COLUMNS if c != "id"]
-    cond = latest["id"] == officers["id"]
-    for c in same_cond:
-        cond = cond & c
-    same_ids = latest.join(officers, cond, "left_semi").select("id").withColumn("__same", F.lit(True))
-    in_snapshot = officers.select("id").distinct().withColumn("__snap", F.lit(True))
-    in_extract = latest.select("id").withColumn("__ext", F.lit(True))
-    ids = in_snapshot.join(in_extract, "id", "full_outer").join(same_ids, "id", "left")
+    """Classify every officer id: only in the snapshot, only in the extracts, same, or different.
+
+    Equal rows of both sides meet in one grouping by all columns; a second one by id sees whether any row has both.
+    """
+    officers = FileTableSource(root).table(spark, "officers").select(*OFFICER_COLUMNS, F.lit(True).alias("stored"), F.lit(False).alias("landed"))
+    latest = latest_records(valid_records(landing_lines(spark, root))).select(*OFFICER_COLUMNS, F.lit(False).alias("stored"), F.lit(True).alias("landed"))
+    rows = officers.unionByName(latest).groupBy(*OFFICER_COLUMNS).agg(F.max("stored").alias("stored"), F.max("landed").alias("landed"))
     status = (
-        F.when(F.col("__ext").isNull(), "only_snapshot")
-        .when(F.col("__snap").isNull(), "only_extract")
-        .when(F.col("__same"), "same")
+        F.when(F.max(F.col("stored") & F.col("landed")), "same")
+        .when(~F.max("landed"), "only_snapshot")
+        .when(~F.max("stored"), "only_extract")
         .otherwise("different")
     )
-    return ids.select("id", status.alias("status"))
+    return rows.groupBy("id").agg(status.alias("status"))
 
 
 def _latest_sql() -> str:

@@ -187,15 +187,10 @@ FROM (SELECT cadre, CAST(year(date_of_appointment) AS INTEGER) AS appointment_ye
 
 def appointments_year_over_year(spark: SparkSession, root: str) -> DataFrame:
     """Appointments per cadre and year against the previous calendar year (0 when none)."""
-    cur = _cadre_year_appointments(spark, root)
-    prev = cur.select(
-        F.col("cadre").alias("__cadre"), (F.col("appointment_year") + 1).alias("__year"), F.col("appointed").alias("previous")
-    )
-    joined = cur.join(prev, cur["cadre"].eqNullSafe(prev["__cadre"]) & (cur["appointment_year"] == prev["__year"]), "left")
-    previous = F.coalesce(F.col("previous"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "cadre", "appointment_year", "appointed", previous.alias("previous"), (F.col("appointed") - previous).alias("change")
-    )
+    per_year = _cadre_year_appointments(spark, root)
+    year_before = Window.partitionBy("cadre").orderBy("appointment_year").rangeBetween(-1, -1)
+    previous = F.coalesce(F.sum("appointed").over(year_before), F.lit(0))
+    return per_year.select("cadre", "appointment_year", "appointed", previous.alias("previous"), (F.col("appointed") - previous).alias("change"))
 
 
 APPOINTMENTS_YEAR_OVER_YEAR_SQL = _WITH + """

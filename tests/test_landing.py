@@ -90,3 +90,28 @@ def test_classification_matches_python_csv_on_odd_rows(spark, data_dir):
             continue
         want[(r.file, r.line_no)] = _python_reason(text)
     assert got == want
+
+
+def test_only_whole_files_are_admitted(spark, sf01, tmp_path):
+    """Statuses of real files against a plain count, and each status on made-up files."""
+    from zlib import crc32
+
+    from rosterstar.plans.landing import admit_landed_files, file_admission
+
+    # Made up for the test: files that arrived whole, cut, changed, longer, not at all, and without a declaration.
+    texts = {"whole": ["﻿id", "é\r", ""], "cut": ["a"], "changed": ["a", "b"], "longer": ["a", "b"], "stray": ["a"]}
+    total = lambda lines: sum(crc32(x.encode()) for x in lines)
+    lines = spark.createDataFrame([(f, i, x) for f, t in texts.items() for i, x in enumerate(t, 1)], "file string, line_no long, line string")
+    declared = {"whole": texts["whole"], "cut": ["a", "b"], "changed": ["a", "c"], "longer": ["a"], "absent": ["a"]}
+    manifest = spark.createDataFrame([(f, len(t), total(t)) for f, t in declared.items()] * 2, "file string, line_count long, crc_total long")
+    found = {r.file: tuple(r)[1:] for r in file_admission(lines, manifest).collect()}
+    assert found == {"whole": (3, 3, "complete"), "cut": (1, 2, "truncated"), "changed": (2, 2, "altered"), "longer": (2, 1, "altered"), "absent": (0, 1, "missing"), "stray": (1, None, "undeclared")}
+
+    files = admit_landed_files(spark, sf01, str(tmp_path / "zone")).collect()
+    landed = {}
+    for r in spark.read.parquet(f"{sf01}/landing_lines.parquet").select("file", "line").toLocalIterator():
+        landed.setdefault(r.file, []).append(r.line)
+    declared = {r.file: r for r in spark.read.parquet(f"{sf01}/landing_manifest.parquet").collect()}
+    assert {r.file for r in files} == landed.keys() | declared.keys()
+    whole = {f for f, t in landed.items() if f in declared and (len(t), total(t)) == (declared[f].line_count, declared[f].crc_total)}
+    assert whole == {r.file for r in files if r.status == "complete"} and whole

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rosterstar.plans import checks, landing, pipeline, published, reports
+from rosterstar.plans import checks, history, landing, pipeline, published, reports
 from tests.compare import assert_same
 
 CASES = {
@@ -45,6 +45,9 @@ CASES = {
     "posting_history_from_extracts": (landing.posting_history_from_extracts, landing.POSTING_HISTORY_FROM_EXTRACTS_SQL),
     "reconcile_extract_with_source": (landing.reconcile_extract_with_source, landing.RECONCILE_EXTRACT_WITH_SOURCE_SQL),
     "upsert_latest_extract": (landing.upsert_latest_extract, landing.UPSERT_LATEST_EXTRACT_SQL),
+    "officer_history_scd2": (history.officer_history_scd2, history.OFFICER_HISTORY_SQL),
+    "transfer_flows_between_locations": (history.transfer_flows_between_locations, history.TRANSFER_FLOWS_SQL),
+    "headcount_by_location_over_time": (history.headcount_by_location_over_time, history.HEADCOUNT_BY_LOCATION_OVER_TIME_SQL),
     "write_csv": (pipeline.write_csv_job, pipeline.WRITE_CSV_SQL),
     "promote_dataset": (pipeline.promote_dataset_job, pipeline.PROMOTE_DATASET_SQL),
     "export_dataset": (pipeline.export_dataset_job, pipeline.EXPORT_DATASET_SQL),
