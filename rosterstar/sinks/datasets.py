@@ -6,6 +6,9 @@ after it into ``_commits``; readers take the newest marker. So a reader sees the
 old snapshot or the new one, never a half-written one, and a run stopped at any
 point leaves the last committed snapshot in place. Running the same write twice
 publishes the same content twice. Nothing under the root is ever removed.
+
+A dataset that grows by numbered batches has a folder and a marker for each
+batch instead, and readers take all of them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ from rosterstar.session import new_run_id
 
 COMMITS = "_commits"
 SNAPSHOT_PREFIX = "snapshot-"
+BATCH_PREFIX = "batch-"
 
 
 class NoSnapshotError(FileNotFoundError):
@@ -35,13 +39,17 @@ def _commit(spark: SparkSession, root: str, snapshot: str) -> None:
     fs.create(marker, False).close()
 
 
-def current_snapshot(spark: SparkSession, root: str) -> str | None:
-    """Path of the newest committed snapshot under ``root``, or None."""
+def _committed(spark: SparkSession, root: str, prefix: str) -> list[str]:
     fs, commits = _hadoop_path(spark, f"{root.rstrip('/')}/{COMMITS}")
     if not fs.exists(commits):
-        return None
+        return []
     names = [s.getPath().getName() for s in fs.listStatus(commits)]
-    names = [n for n in names if n.startswith(SNAPSHOT_PREFIX)]
+    return [n for n in names if n.startswith(prefix)]
+
+
+def current_snapshot(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest committed snapshot under ``root``, or None."""
+    names = _committed(spark, root, SNAPSHOT_PREFIX)
     return f"{root.rstrip('/')}/{max(names)}" if names else None
 
 
@@ -75,6 +83,23 @@ def read_parquet(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(snapshot_path(spark, root))
 
 
+def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Add batch ``batch_id`` to the dataset under ``root``, unless it is there: a replayed batch adds nothing."""
+    spark, batch = df.sparkSession, f"{BATCH_PREFIX}{batch_id:012d}-"
+    if not _committed(spark, root, batch):
+        name = batch + new_run_id()
+        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/{name}")
+        _commit(spark, root, name)
+
+
+def read_batches(spark: SparkSession, root: str) -> DataFrame:
+    """All committed batches under ``root``."""
+    names = _committed(spark, root, BATCH_PREFIX)
+    if not names:
+        raise NoSnapshotError(f"no committed batch under {root}")
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{n}" for n in sorted(names)])
+
+
 def ensure_folder(spark: SparkSession, uri: str) -> None:
     fs, path = _hadoop_path(spark, uri)
     fs.mkdirs(path)
