@@ -1,9 +1,11 @@
 """Best-fit packing of token pieces into sequences of a fixed length, with certified bin counts.
 
 Pieces are dealt at random into groups, and each group is packed by best-fit decreasing. Lower bounds from dual feasible
-functions tell how many sequences any packing needs. While the total is above the bound, all pieces from sequences with
-a gap are exchanged: they are dealt anew into other, larger groups and packed again. A round's packing replaces the old
-one only if it has fewer sequences. No group and no task ever holds more than a fixed number of pieces.
+functions tell how many sequences any packing needs, of each group and of all pieces. While the total is above its bound,
+groups above theirs exchange the pieces of sequences with a gap: these are dealt anew into larger groups and packed again.
+Groups at their bound join in the last exchange, in the largest groups, where their gaps can still fill each other. A
+round's packing replaces the old one only if it has fewer sequences. No group and no task ever holds more than a fixed
+number of pieces.
 
 Full pieces take a sequence each. Pieces may repeat. Null or non-positive lengths, and lengths over the capacity, raise.
 """
@@ -21,7 +23,6 @@ from rosterstar.llm.tokens import CACHED_PARTS, encode_pieces, read_vocabulary,
 SEQUENCE_LENGTH = 2048
 GROUP_PIECES = 10_000
 MOST_GROUP_PIECES = 200_000
-EXCHANGES = 4
 
 
 def sequences_needed(lengths: np.ndarray, counts: np.ndarray, capacity: int) -> int:
@@ -66,21 +67,22 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 
 
 def _pack_groups(pieces: DataFrame, group_pieces: int, capacity: int, number: int) -> DataFrame:
-    """Pack (key, length) in random groups of about group_pieces."""
+    """Pack (key, length) in random groups of about group_pieces; above tells groups with more sequences than their bound."""
 
     def pack(group: pa.Table) -> pa.Table:
-        bins, offsets = best_fit_decreasing(group["length"].to_numpy(), capacity)
+        lengths = group["length"].to_numpy()
+        bins, offsets = best_fit_decreasing(lengths, capacity)
+        above = bins.max() + 1 > sequences_needed(lengths, np.ones(len(lengths), np.int64), capacity)
         first = (number << 58) + (int(group["part"][0].as_py()) << 24)
-        gap = capacity - np.bincount(bins, group["length"].to_numpy())[bins].astype(np.int64)
-        return pa.table({"key": group["key"], "length": group["length"], "sequence_id": pa.array(first + bins), "offset": pa.array(offsets), "gap": pa.array(gap)})
+        gap = capacity - np.bincount(bins, lengths)[bins].astype(np.int64)
+        return pa.table({"key": group["key"], "length": group["length"], "sequence_id": pa.array(first + bins), "offset": pa.array(offsets), "gap": pa.array(gap), "above": pa.array(np.full(len(bins), above))})
 
     groups = max(1, -(-pieces.count() // group_pieces))
     dealt = pieces.select("key", "length", F.pmod(F.xxhash64("key", F.lit(number)), F.lit(groups)).alias("part"))
-    return dealt.groupBy("part").applyInArrow(pack, "key long, length long, sequence_id long, offset long, gap long")
+    return dealt.groupBy("part").applyInArrow(pack, "key long, length long, sequence_id long, offset long, gap long, above boolean")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES, most_group_pieces: int = MOST_GROUP_PIECES,
-                exchanges: int = EXCHANGES) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces: int = GROUP_PIECES, most_group_pieces: int = MOST_GROUP_PIECES) -> DataFrame:
     """(key, sequence_id, offset) for pieces of (key, length); keys are unique longs, and every piece is placed once."""
     counted = pieces.groupBy("length").count().limit(capacity + 2).collect()
     if any(r["length"] is None or not 0 < r["length"] <= capacity for r in counted):
@@ -90,25 +92,22 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH, group_pieces
     if not short:
         return full
     needed = sequences_needed(*(np.array(x, np.int64) for x in zip(*short)), capacity)
-    done: list[DataFrame] = []
     packed = saved(_pack_groups(pieces.where(F.col("length") < capacity), group_pieces, capacity, 1), "packing")
-    total = packed.select("sequence_id").distinct().count()
-    for number in range(2, exchanges + 2):
-        if total <= needed or group_pieces >= most_group_pieces:
-            break
-        group_pieces = min(4 * group_pieces, most_group_pieces)
-        open_pieces = packed.where("gap > 0")
+    total, number = packed.select("sequence_id").distinct().count(), 1
+    while total > needed and group_pieces < most_group_pieces:
+        group_pieces, number = min(4 * group_pieces, most_group_pieces), number + 1
+        exchanged = F.col("gap") > 0
+        if group_pieces < most_group_pieces:
+            exchanged &= F.col("above")
+        open_pieces = packed.where(exchanged)
         before = open_pieces.select("sequence_id").distinct().count()
+        if not before:
+            continue
         again = saved(_pack_groups(open_pieces, group_pieces, capacity, number), "packing")
         after = again.select("sequence_id").distinct().count()
-        if after >= before:
-            break
-        done.append(packed.where("gap = 0"))
-        packed, total = again, total - before + after
-    result = packed
-    for part in done:
-        result = result.unionByName(part)
-    return full.unionByName(result.select("key", "sequence_id", "offset"))
+        if after < before:
+            packed, total = packed.where(~exchanged).unionByName(again), total - before + after
+    return full.unionByName(packed.select("key", "sequence_id", "offset"))
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, capacity: int = SEQUENCE_LENGTH, end_id: int = 0, id_column: str = "doc_id",

@@ -155,6 +155,15 @@ def test_best_fit_and_bound_on_known_cases():
     assert packing.sequences_needed(np.array([6]), np.array([7]), 10) == 7
 
 
+def test_packing_exchanges_up_to_the_largest_groups(spark):
+    # Only the 6 and the 4 fit together, and small groups hardly ever bring them together.
+    lengths = [7] * 300 + [6, 4]
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "key long, length long")
+    placed = packing.pack_pieces(pieces, 10, group_pieces=1, most_group_pieces=400).collect()
+    assert sorted(r.key for r in placed) == list(range(302))
+    assert len({r.sequence_id for r in placed}) == 301
+
+
 def test_token_files_round_trip(spark, documents, tmp_uri, vocabulary):
     token_files.write_token_files(documents, f"{tmp_uri}/ids", vocabulary, chunk_ids=700)
     encoder, start = Encoder(vocabulary), 0
