@@ -8,19 +8,12 @@ import os
 
 import duckdb
 
-TABLES = [
-    "officers", "qual_info", "source_info", "post_info", "dept_info", "domicile_info",
-    "cadre_info", "location_info", "pay_level_info", "landing_lines",
-]
-
 
 def duck_rows(sql: str, sf_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        p = os.path.join(sf_dir, f"{t}.parquet")
-        if os.path.exists(p):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    for name in os.listdir(sf_dir):
+        con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
