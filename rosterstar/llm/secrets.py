@@ -16,11 +16,12 @@ Null and empty texts have no secrets. Repeated rows are reported each for itself
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterstar.llm.tables import saved, sent_if_small
+from rosterstar.llm.tables import saved
 
 ASSIGNED = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Kinds in the order of reports, each with its pattern.
@@ -34,21 +35,57 @@ ENCODINGS = {"hex": ("0123456789abcdef", 1.2), "base32": ("ABCDEFGHIJKLMNOPQRSTU
 FALSE_SHARE = 0.01
 WIDEST = 4.0  # standard deviations that a random string may lie off in any of the tests
 HIDDEN = "[secret]"
+#: A span: its characters from start up to end, and its bytes from first up to last.
+SPAN = "start:int,order:int,end:int,kind:string,first:int,last:int"
+BLOCK = 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once even where it is used in another function's lambda."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_blocks(items: Column) -> Column:
+    """A bound array cut into arrays of BLOCK items."""
+    starts = F.sequence(F.lit(0), F.size(items) - 1, F.lit(BLOCK))
+    return F.when(F.size(items) > 0, F.transform(starts, lambda i: F.slice(items, i + 1, BLOCK))).otherwise(F.slice(F.array(items), 1, 0))
+
+
+def totals_before(values: Column, zero: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each item of an array, all items before it added up. Totals grow block by block, so long arrays aren't copied at each item."""
+    grow = lambda items: F.aggregate(items, F.array(zero), lambda done, x: F.concat(done, F.array(add(F.element_at(done, -1), x))))
+
+    def joined(blocks: Column) -> Column:
+        before = grow(F.transform(blocks, lambda block: F.element_at(block, -1)))
+        return bound(before, lambda totals: F.flatten(F.transform(blocks, lambda block, i: F.transform(F.slice(block, 1, F.size(block) - 1), lambda x: add(totals[i], x)))))
+
+    return bound(values, lambda items: bound(F.transform(in_blocks(items), grow), joined))
 
 
 def matched_spans(text: Column, pattern: str, kind: str, order: int, value_group: int = 0, least: int = 1) -> Column:
-    """Array of (start, order, end, kind, match): the leftmost non-overlapping matches whose value has `least` characters."""
+    """SPANS with the match: the leftmost non-overlapping matches whose value has `least` characters."""
     whole, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    parts = F.arrays_zip(between.alias("gap"), whole.alias("match"), F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"))
-    empty = F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string,match:string>>)")
+    parts = F.slice(F.arrays_zip(between.alias("gap"), whole.alias("match"), F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value")), 1, F.size(whole))
+    empty = F.expr(f"cast(array() as array<struct<{SPAN},match:string>>)")
+    size = lambda characters, octets: F.struct(characters.alias("characters"), octets.alias("octets"))
+    sizes = F.transform(parts, lambda p: size(F.char_length(p["gap"]) + F.char_length(p["match"]), F.octet_length(p["gap"]) + F.octet_length(p["match"])))
+    before = totals_before(sizes, size(F.lit(0), F.lit(0)), lambda a, b: size(a["characters"] + b["characters"], a["octets"] + b["octets"]))
+
+    def span(p: Column) -> Column:
+        start, first = p["before"]["characters"] + F.char_length(p["part"]["gap"]), p["before"]["octets"] + F.octet_length(p["part"]["gap"])
+        return F.struct(start.alias("start"), F.lit(order).alias("order"), (start + F.char_length(p["part"]["match"])).alias("end"), F.lit(kind).alias("kind"),
+                        first.alias("first"), (first + F.octet_length(p["part"]["match"])).alias("last"), p["part"]["match"].alias("match"))
 
-    def add(done: Column, part: Column) -> Column:
-        start = done["at"] + F.char_length(part["gap"])
-        end = start + F.coalesce(F.char_length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind).alias("kind"), part["match"].alias("match"))
-        return F.struct(end.alias("at"), F.when(F.char_length(part["value"]) >= least, F.concat(done["spans"], F.array(span))).otherwise(done["spans"]).alias("spans"))
+    found = F.filter(F.arrays_zip(parts.alias("part"), before.alias("before")), lambda p: F.char_length(p["part"]["value"]) >= least)
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.transform(found, span)).otherwise(empty)
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, F.struct(F.lit(0).alias("at"), empty.alias("spans")), add)["spans"]).otherwise(empty)
+
+def outside_of(spans: Column, known: Column) -> Column:
+    """The spans that overlap none of the known ones, which are sorted by start. Whole blocks of them are passed over."""
+    block = lambda b: F.struct(b[0]["start"].alias("start"), F.array_max(F.transform(b, lambda k: k["end"])).alias("end"), b.alias("spans"))
+    overlap = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    blocks = bound(known, lambda k: F.transform(in_blocks(k), block))
+    return bound(blocks, lambda found: F.filter(spans, lambda s: ~F.exists(found, lambda b: overlap(b, s) & F.exists(b["spans"], lambda k: overlap(k, s)))))
 
 
 def _normal_tail(z: Column) -> Column:
@@ -81,26 +118,38 @@ def randomness(candidate: Column) -> Column:
     return F.when(encoding == "hex", tests("hex")).when(encoding == "base32", tests("base32")).otherwise(tests("base64"))
 
 
+def _slim(spans: Column) -> Column:
+    names = [field.split(":")[0] for field in SPAN.split(",")]
+    return F.transform(spans, lambda s: F.struct(*[s[n].alias(n) for n in names]))
+
+
+def scan_texts(documents: DataFrame, text_column: str = "text") -> DataFrame:
+    """Add `known` and `other` to every row: spans of known kinds, and tested candidates that overlap none of them."""
+    # Each step is a generator over one value, which Spark doesn't merge with the next step: so nothing is matched twice.
+    once = lambda value, name: F.explode(F.array(value)).alias(name)
+    text, rows = F.col("__text"), documents.select("*", once(F.when(F.regexp_like(text_column, F.lit(ANY)), F.col(text_column)).otherwise(""), "__text"))
+    assign, access, hexadecimal = KNOWN.values()
+    known = F.concat(*map(_slim, [matched_spans(text, assign, "assign", 0, 1, 8), matched_spans(text, access, "access", 1), matched_spans(text, hexadecimal, "hex", 2)]))
+    other = F.filter(matched_spans(text, CANDIDATE, "random", 3), lambda s: F.regexp_like(s["match"], F.lit("[0-9]")) & F.regexp_like(s["match"], F.lit("[A-Za-z]")))
+    rows = rows.select("*", once(F.array_sort(known), "known")).select("*", once(other, "__other")).drop("__text")
+    tested = F.transform(outside_of(F.col("__other"), F.col("known")), lambda s: F.struct(F.struct(*[s[f.split(":")[0]].alias(f.split(":")[0]) for f in SPAN.split(",")]).alias("span"), randomness(s["match"]).alias("test")))
+    return rows.select("*", once(tested, "other")).drop("__other")
+
+
+def reported_spans(limit: float) -> Column:
+    """Known spans and random ones up to a chance, sorted by start, then kind."""
+    random = F.filter("other", lambda s: s["test"]["random"] & (s["test"]["chance"] <= limit))
+    return F.array_sort(F.concat("known", F.transform(random, lambda s: s["span"])))
+
+
 def find_secrets(documents: DataFrame, false_share: float = FALSE_SHARE, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id and spans, an array of (start, order, end, kind) sorted by start, then kind.
+    """One row per document: id and spans, an array of SPAN sorted by start, then kind.
 
     Kinds are assign, access, hex and random. A random span never overlaps a known one.
     """
-    text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = documents.select(F.col(id_column).alias("id"), F.when(F.regexp_like(text, F.lit(ANY)), text).alias("text"))
-    assign, access, hexadecimal = KNOWN.values()
-    known = F.concat(matched_spans(F.col("text"), assign, "assign", 0, 1, 8), matched_spans(F.col("text"), access, "access", 1), matched_spans(F.col("text"), hexadecimal, "hex", 2))
-    other = F.filter(matched_spans(F.col("text"), CANDIDATE, "random", 3), lambda s: F.regexp_like(s["match"], F.lit("[0-9]")) & F.regexp_like(s["match"], F.lit("[A-Za-z]")))
-    found = rows.select("id", F.when(F.col("text").isNotNull(), known).alias("known"), F.when(F.col("text").isNotNull(), other).alias("other"))
-    free = F.filter("other", lambda s: ~F.exists("known", lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])))
-    tested = F.transform(free, lambda s: F.struct(s["start"], s["order"], s["end"], s["kind"], randomness(s["match"]).alias("test")))
-    slim = lambda spans: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["order"].alias("order"), s["end"].alias("end"), s["kind"].alias("kind")))
-    found = saved(found.select("id", slim("known").alias("known"), tested.alias("other")), "secrets")
-
-    limit = F.lit(discovery_limit(found.select(F.explode("other.test").alias("test")).select("test.*"), false_share))
-    random = F.filter("other", lambda s: s["test"]["random"] & (s["test"]["chance"] <= limit))
-    none = F.expr("cast(array() as array<struct<start:int,order:int,end:int,kind:string>>)")
-    return found.select(F.col("id").alias(id_column), F.coalesce(F.array_sort(F.concat("known", slim(random))), none).alias("spans"))
+    found = saved(scan_texts(documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))).drop("text"), "secrets")
+    limit = discovery_limit(found.select(F.explode("other.test").alias("test")).select("test.*"), false_share)
+    return found.select(F.col("id").alias(id_column), reported_spans(limit).alias("spans"))
 
 
 def discovery_limit(tests: DataFrame, false_share: float) -> float:
@@ -116,20 +165,29 @@ def discovery_limit(tests: DataFrame, false_share: float) -> float:
     return limit
 
 
-def hide_secrets(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents with every span replaced by `[secret]`; other columns stay as they are. Ids must be unique."""
-    spans = find_secrets(documents, id_column=id_column, text_column=text_column).where(F.size("spans") > 0)
-    spans = sent_if_small(saved(spans.select(F.col(id_column).alias("__id"), F.col("spans").alias("__spans")), "spans"))
-    text = F.col(text_column)
+def without_spans(text: Column, spans: Column) -> Column:
+    """The text with `[secret]` in place of each span, or of spans that overlap."""
+
+    def cut(octets: Column) -> Column:
+        reached = totals_before(F.transform(spans, lambda s: s["last"]), F.lit(0), F.greatest)
+        piece = lambda first, last: F.substring(octets, first + 1, last - first).cast("string")
+        parts = F.transform(F.arrays_zip(spans.alias("span"), reached.alias("reached")), lambda p: F.when(p["span"]["first"] >= p["reached"], F.concat(piece(p["reached"], p["span"]["first"]), F.lit(HIDDEN))).otherwise(""))
+        return F.concat(F.array_join(parts, ""), piece(F.array_max(F.transform(spans, lambda s: s["last"])), F.octet_length(octets)))
 
-    def cut(done: Column, span: Column) -> Column:
-        before = F.when(span["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, span["start"] - done["at"]), F.lit(HIDDEN))).otherwise("")
-        return F.struct(F.concat(done["text"], before).alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
+    return F.when(F.size(spans) > 0, bound(text.cast("binary"), cut)).otherwise(text)
 
-    done = F.aggregate("__spans", F.struct(F.lit("").alias("text"), F.lit(0).alias("at")), cut)
-    rest = F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    joined = documents.join(spans, documents[id_column] == spans["__id"], "left")
-    return joined.withColumn(text_column, F.when(F.col("__spans").isNotNull(), rest).otherwise(text)).select(*documents.columns)
+
+def hide_secrets(documents: DataFrame, false_share: float = FALSE_SHARE, text_column: str = "text") -> DataFrame:
+    """The documents with every span replaced by `[secret]`, each in its own row; other columns stay as they are.
+
+    The texts are scanned twice: first to decide which chances to report, then to replace. So ids play no part, and may be
+    missing or repeated.
+    """
+    texts = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_column).alias("text"))
+    limit = discovery_limit(saved(scan_texts(texts.select("text")).select(F.explode("other.test").alias("test")).select("test.*"), "secret-tests"), false_share)
+    found = scan_texts(texts).select("row", "text", F.explode(F.array(reported_spans(limit))).alias("spans"))
+    hidden = without_spans(F.col("text"), F.col("spans"))
+    return found.select(*[hidden.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

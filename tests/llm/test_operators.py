@@ -5,6 +5,7 @@ import collections
 import hashlib
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -124,6 +125,30 @@ def test_known_and_unknown_secrets_are_found_and_hidden(spark):
     assert hidden == dict(rows) | {0: 'é [secret]" end', 1: "[secret]", 2: "see [secret] here"}
 
 
+def test_secrets_are_hidden_whatever_the_ids(spark):
+    # Made-up credentials in rows without an id and with a repeated one.
+    rows = [(None, "é token=abcdefgh1 é", 1), (5, "AKIA" + "ABCD1234EFGH", 2), (5, "clean", 3), (6, None, 4)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, known int")
+    assert sorted(map(tuple, secrets.hide_secrets(table).collect()), key=lambda r: r[2]) == [(None, "é [secret] é", 1), (5, "[secret]", 2), (5, "clean", 3), (6, None, 4)]
+
+
+def test_known_secrets_match_a_plain_search(spark):
+    # Made-up texts that keep coming close to credentials.
+    pieces = ["password", "token=", " = ", "api_key: ", "AKIA", "ABCD", "0123456789abcdef", "é", "\n", '"', "short", "longer-value", "secret=", " "]
+    texts = ["".join(RANDOM.choice(pieces) for _ in range(RANDOM.randrange(40))) for _ in range(200)] + ["token=abcdefgh " * 600]
+    assigned = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    plain = lambda text: sorted([(m.start(), k, m.end()) for k, (p, g, n) in enumerate([(assigned, 2, 8), ("AKIA[A-Z0-9]+", 0, 16), ("[0-9a-f]+", 0, 32)]) for m in re.finditer(p, text) if len(m[g]) >= n])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: [(s.start, s.order, s.end) for s in r.spans if s.kind != "random"] for r in secrets.find_secrets(table).collect()} == dict(enumerate(map(plain, texts)))
+
+
+def test_a_text_with_very_many_secrets_takes_seconds(spark):
+    table = spark.createDataFrame([(1, "token=abcdefgh1 é " * 100_000)], "doc_id long, text string")
+    began = time.monotonic()
+    assert secrets.hide_secrets(table).first().text == "[secret] é " * 100_000
+    assert time.monotonic() - began < 60
+
+
 def test_encoder_equals_the_tokenizer_on_odd_texts():
     pieces = ["a", "B", "é", " ", " ", "\n", "'", "s", "3", ".", "ll", "²", "\t", "—", "_", "ª", "ß", "İ", "Σ", "́", "日", "<|endoftext|>"]
     texts = ["".join(RANDOM.choice(pieces) for _ in range(RANDOM.randrange(25))) for _ in range(4000)]
