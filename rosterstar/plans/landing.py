@@ -16,6 +16,7 @@ from rosterstar.session import scratch_dir
 from rosterstar.sinks.csv import write_csv
 from rosterstar.sinks.datasets import publish_parquet, read_parquet
 from rosterstar.sources.landing import classify_lines, extract_date, invalid_lines, spread_lines, valid_records
+from rosterstar.sources.csv import scan_csv_typed
 from rosterstar.sources.tables import FileTableSource, load_star_files
 from rosterstar.specs import LABEL_COLUMNS, OFFICER_ATTRIBUTES, OFFICER_COLUMNS
 
@@ -186,15 +187,15 @@ def transform_landing_files(spark: SparkSession, root: str, zone: str | None = N
     """The transform stage over landed extract files.
 
     Invalid lines go to ``<zone>/quarantine`` with file and line number; the
-    joined rows go to the processed zone as CSV. Returns the joined rows.
+    joined rows go to the processed zone as CSV, from which they are returned.
     """
     zone = zone or scratch_dir(spark, "transform_landing")
     lines = landing_lines(spark, root)
     star = load_star_files(spark, root)
     publish_parquet(invalid_lines(lines), f"{zone}/quarantine")
     joined = transform_landing_records(lines, star.dims)
-    write_csv(joined, f"{zone}/processed/officers")
-    return joined
+    written = write_csv(joined, f"{zone}/processed/officers")
+    return scan_csv_typed(spark, written, joined.schema, check=False)
 
 
 TRANSFORM_LANDING_FILES_SQL = f"""

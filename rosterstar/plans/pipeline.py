@@ -21,8 +21,8 @@ from rosterstar.operators.star import denormalize_star
 from rosterstar.plans.published import PUBLISHED_ROWS_SQL, WIDE_ROWS_SQL, required_filled, to_published, wide_rows
 from rosterstar.session import new_run_id, scratch_dir
 from rosterstar.sources.csv import scan_csv_typed
-from rosterstar.sinks.csv import export_dataset, promote_dataset, read_csv_dataset, write_csv
-from rosterstar.sinks.datasets import publish_parquet, read_parquet, snapshot_path
+from rosterstar.sinks.csv import csv_location, export_dataset, promote_dataset, read_csv_dataset, write_csv
+from rosterstar.sinks.datasets import publish_parquet, read_parquet
 from rosterstar.sinks.warehouse import (
     create_table,
     read_date_range,
@@ -103,9 +103,9 @@ def etl_direct(spark: SparkSession, source, path: str, dims=STAR_DIMENSIONS, fac
     """
     frames = resolve_tables(spark, source, [fact] + [d.table for d in dims])
     joined = denormalize_star(frames[fact], [(d, frames[d.table]) for d in dims])
-    text = {"emptyValue": '""', "nullValue": ""}
-    written = write_csv(joined, path, options=text)
-    return scan_csv_typed(spark, written, joined.schema, check=False, nullValue="\u0001", emptyValue="")
+    written = write_csv(joined, path, keep_empty=True)
+    # A text equal to nullValue reads as null, so it is one that no table holds.
+    return scan_csv_typed(spark, written, joined.schema, check=False, nullValue="\u0001null\u0001", emptyValue="")
 
 
 # -- CSV zone jobs over the tables under a root --------------------------------------------------
@@ -248,7 +248,7 @@ def publish_table(spark: SparkSession, src: str, base_uri: str, spec: TableSpec)
     """
     exported = export_dataset(spark, src, base_uri, spec.database, spec.name)
     create_table(spark, spec)
-    return truncate_load(spark, [snapshot_path(spark, exported)], spec)
+    return truncate_load(spark, [csv_location(spark, exported)], spec)
 
 
 QUARANTINE_SCHEMA_EXTRA = "null_required"

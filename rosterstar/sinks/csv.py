@@ -1,63 +1,73 @@
 """CSV zone datasets: write, promote from zone to zone, and export.
 
 Every write goes through :mod:`rosterstar.sinks.datasets`, so a second write
-to the same root replaces the first for every reader without deleting it.
+to the same root replaces the first for every reader without deleting it. The
+files lie in a folder named after the dataset, inside the write's snapshot.
 Files are written by the executors in parallel; nothing passes through the
 driver.
 """
 
 from __future__ import annotations
 
-import re
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rosterstar.sinks.datasets import publish, snapshot_path
-from rosterstar.sources.csv import scan_csv_inferred, scan_csv_typed
-from rosterstar.specs import CSV_OPTIONS
-
+from rosterstar.sinks.datasets import create_file, publish, snapshot_path
+from rosterstar.sources.csv import LINE_BREAKS, scan_csv_inferred, scan_csv_typed
 
-_QUOTED = r'[",\r\n]|^ | \Z'
+_ROW_IN_TASK = (1 << 33) - 1  # the low bits of monotonically_increasing_id
 
 
-def _csv_field(text: Column) -> Column:
+def _csv_field(column: Column, is_text: bool, empty: str) -> Column:
     """A value as a CSV field: quoted if it holds a comma, quote or line break, or starts or ends with a space."""
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.coalesce(F.when(text.rlike(_QUOTED.replace(r"\Z", r"\z")), quoted).otherwise(text), F.lit(""))
+    if not is_text:
+        return F.coalesce(column.cast("string"), F.lit(""))
+    special = column.contains(",") | column.contains('"') | column.contains("\n") | column.contains("\r") | (column < "!") | column.endswith(" ")
+    quoted = F.concat(F.lit('"'), F.replace(column, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(column.isNull(), "").when(column == "", empty).when(special, quoted).otherwise(column)
 
 
-def write_csv(df: DataFrame, root: str, num_files: int | None = None, options: dict | None = None) -> str:
-    """Write ``df`` as a header CSV dataset that round-trips its values; returns the snapshot path.
+def write_csv(df: DataFrame, root: str, num_files: int | None = None, keep_empty: bool = False) -> str:
+    """Write ``df`` as a header CSV dataset that round-trips its values; returns the folder of the files.
 
     Integers are written without a fraction, dates as YYYY-MM-DD, nulls as
-    empty fields; quotes are doubled and spaces kept. ``num_files`` repartitions
-    (round-robin) first when a given number of files is wanted.
+    empty fields; quotes are doubled, spaces and line breaks kept. An empty text
+    is written like a null, or with ``keep_empty`` as ``""``. ``num_files``
+    repartitions (round-robin) first when a given number of files is wanted.
     """
+    spark = df.sparkSession
     out = df.repartition(num_files) if num_files else df
-    if not options:
-        # Spark's writer leaves outer spaces unquoted, so each line is put together here and written as one column.
-        line = F.concat_ws(",", *[_csv_field(F.col(f"`{c}`").cast("string")) for c in df.columns])
-        header = ",".join('"' + c.replace('"', '""') + '"' if re.search(_QUOTED, c) else c for c in df.columns)
-        out, options = out.select(line.alias(header)), {"sep": "\u0001", "quote": "", "escapeQuotes": "false"}
-    # An empty string is written as an empty field, exactly like a null.
-    opts = {**CSV_OPTIONS, "emptyValue": "", **options}
+    texts = [isinstance(f.dataType, T.StringType) for f in df.schema.fields]
+    line = F.concat_ws(",", *[_csv_field(F.col(f"`{c}`"), text, '""' if keep_empty else "") for c, text in zip(df.columns, texts)])
+    if len(df.columns) == 1:
+        line = F.when(line == "", '""').otherwise(line)  # readers pass over blank lines
+    header = ",".join('"' + c.replace('"', '""') + '"' if any(x in c for x in ',"\r\n') or c != c.strip() else c for c in df.columns)
+    written = Observation()
+    lines = out.select(line.alias("line")).observe(written, F.count(F.lit(1)).alias("rows"), F.max(F.col("line").contains("\n") | F.col("line").contains("\r")).alias("breaks"))
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_IN_TASK)) == 0
+    name = root.rstrip("/").rsplit("/", 1)[-1]
 
     def write(path: str) -> None:
-        out.write.mode("errorifexists").options(**opts).csv(path)
+        folder = f"{path}/{name}"
+        lines.select(F.when(first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value")).write.option("maxRecordsPerFile", 0).text(folder)
+        found = written.get
+        if not found["rows"]:
+            spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(folder)
+        if found["breaks"]:
+            create_file(spark, f"{folder}/{LINE_BREAKS}")
 
-    return publish(df.sparkSession, root, write)
+    return f"{publish(spark, root, write)}/{name}"
 
 
 def csv_location(spark: SparkSession, root: str) -> str:
     """Folder of the dataset's current CSV files."""
-    return snapshot_path(spark, root)
+    return f"{snapshot_path(spark, root)}/{root.rstrip('/').rsplit('/', 1)[-1]}"
 
 
 def read_csv_dataset(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
     """Read the current snapshot of a CSV dataset, typed by ``schema`` or by inference."""
-    path = snapshot_path(spark, root)
+    path = csv_location(spark, root)
     if schema is None:
         return scan_csv_inferred(spark, path)
     return scan_csv_typed(spark, [path], schema, check=False)
@@ -74,9 +84,8 @@ def export_dataset(spark: SparkSession, src: str, base_uri: str, prefix: str, na
     Columns are read as text, so nothing is re-typed ('007' stays '007').
     Returns the export's root.
     """
-    path = snapshot_path(spark, src)
-    header = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    as_text = T.StructType([T.StructField(c, T.StringType()) for c in header.columns])
+    path = csv_location(spark, src)
+    as_text = T.StructType([T.StructField(c, T.StringType()) for c in scan_csv_inferred(spark, path, inferSchema="false").columns])
     text = scan_csv_typed(spark, [path], as_text, check=False)
     target = "/".join(p.strip("/") for p in [base_uri.rstrip("/"), prefix, name] if p)
     if base_uri.startswith("/"):

@@ -34,9 +34,14 @@ def _hadoop_path(spark: SparkSession, uri: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
+def create_file(spark: SparkSession, uri: str) -> None:
+    """Create an empty file that must not exist yet."""
+    fs, path = _hadoop_path(spark, uri)
+    fs.create(path, False).close()
+
+
 def _commit(spark: SparkSession, root: str, snapshot: str) -> None:
-    fs, marker = _hadoop_path(spark, f"{root.rstrip('/')}/{COMMITS}/{snapshot}")
-    fs.create(marker, False).close()
+    create_file(spark, f"{root.rstrip('/')}/{COMMITS}/{snapshot}")
 
 
 def _committed(spark: SparkSession, root: str, prefix: str) -> list[str]:

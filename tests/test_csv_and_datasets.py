@@ -6,7 +6,8 @@ from rosterstar.sinks.csv import csv_location, read_csv_dataset, write_csv
 from rosterstar.sinks.datasets import current_snapshot, publish
 from rosterstar.sources.csv import scan_csv_inferred, scan_csv_typed
 
-AWKWARD = ["NULL", "N.A.", "a,b", 'say "hi"', " lead", "trail ", "two  spaces", "Ünïcode देवनागरी", "007"]
+AWKWARD = ["NULL", "N.A.", "a,b", 'say "hi"', " lead", "trail ", "two  spaces", "Ünïcode देवनागरी", "007",
+           "two\nlines", "a\r\nb", "\rc", "\n", "\x01", "\x00 first", "\t", '"', 'a"\n"b', "\\", "#"]
 
 
 def test_awkward_values_round_trip_and_empty_reads_null(spark, tmp_uri):
@@ -19,6 +20,22 @@ def test_awkward_values_round_trip_and_empty_reads_null(spark, tmp_uri):
     assert back[100] is None and back[101] is None
 
 
+def test_empty_texts_can_be_kept_apart_from_nulls(spark, tmp_uri):
+    rows = [(v, v, i) for i, v in enumerate(["", None, *AWKWARD])]
+    df = spark.createDataFrame(rows, "a string, b string, n int")
+    path = write_csv(df, f"{tmp_uri}/kept", keep_empty=True)
+    back = scan_csv_typed(spark, path, df.schema, check=False, nullValue="\x01null\x01", emptyValue="")
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[2]) == rows
+
+
+def test_files_lie_in_a_folder_of_the_datasets_name_and_read_plainly(spark, tmp_uri):
+    for name, rows in {"places": [("a\nb",), (None,), ("c",)], "nothing": []}.items():
+        path = write_csv(spark.createDataFrame(rows, "place string"), f"{tmp_uri}/{name}")
+        assert path.endswith(f"/{name}") and path == csv_location(spark, f"{tmp_uri}/{name}")
+        plain = spark.read.csv(path, header=True, multiLine=True)
+        assert plain.columns == ["place"] and sorted(map(str, (r.place for r in plain.collect()))) == sorted(str(r[0]) for r in rows)
+
+
 def test_integers_with_nulls_have_no_fraction(spark, tmp_uri):
     df = spark.createDataFrame([(1, "a"), (None, "b")], "n int, s string")
     root = f"{tmp_uri}/ints"
