@@ -89,3 +89,17 @@ def denormalize_star(fact: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -
     out = drop_keys(out, [f"__{c}" for c in codes] + codes)
     attrs = [c for c in fact.columns if c not in codes]
     return out.select(*attrs, *[dim.label for dim, _ in dims])
+
+
+def label_records(records: DataFrame, dims: list[tuple[Dimension, DataFrame]]) -> DataFrame:
+    """Replace every code with its label but keep all rows: an unknown code gives a null label.
+
+    Output columns: those of the star join, then ``all_known``, whether every code has a lookup row.
+    """
+    sizes = measure_lookups(dims)
+    out = records.withColumn("all_known", F.lit(True))
+    for dim, d in dims:
+        side = sized_broadcast(d.select(F.col(dim.key).alias("__key"), F.col(dim.label)), *sizes[dim.table])
+        out = out.join(side, out[dim.key] == side["__key"], "left").withColumn("all_known", F.col("all_known") & F.col("__key").isNotNull()).drop("__key", dim.key)
+    codes = [dim.key for dim, _ in dims]
+    return out.select(*[c for c in records.columns if c not in codes], *[dim.label for dim, _ in dims], "all_known")

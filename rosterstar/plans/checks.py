@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rosterstar.operators import quality as Q
 from rosterstar.operators.linkage import link_person_records as link_records
 from rosterstar.operators.schema import RequiredColumnsError, enforce_required, rename_positional
+from rosterstar.operators.similar_names import similar_records
 from rosterstar.operators.star import denormalize_star, drop_keys, join_on_keys, join_using
 from rosterstar.plans.published import WIDE_ROWS_SQL
 from rosterstar.session import scratch_dir
@@ -241,3 +242,9 @@ WHERE (lookup, normal_form) IN (SELECT lookup, normal_form FROM lk GROUP BY 1, 2
 def link_person_records(spark: SparkSession, root: str) -> DataFrame:
     """Officer ids grouped into persons by shared normal name and birth or appointment date."""
     return link_records(_officers(spark, root))
+
+
+def similar_officer_names(officers: DataFrame) -> DataFrame:
+    """Officers who may be registered twice under a misspelt name: same birth date, names one or two letters apart."""
+    born = F.col("date_of_birth")
+    return similar_records(officers, F.when(born != F.lit(Q.SENTINEL_BIRTH).cast("date"), born))

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterstar.operators.star import denormalize_star
+from rosterstar.functions.text import strings_empty_as_null
+from rosterstar.operators.asof import as_of_join
 from rosterstar.operators.quality import SENTINEL_WEF
+from rosterstar.operators.star import denormalize_star, label_records
 from rosterstar.plans.landing import TRANSFORM_LANDING_FILES_SQL, VALID_RECORDS_SQL, landing_lines
 from rosterstar.plans.published import PUBLISHED_ROWS_SQL, to_published
 from rosterstar.session import scratch_dir
@@ -75,6 +77,38 @@ FROM kept WINDOW w AS (PARTITION BY id ORDER BY place)
 """
 
 
+def compare_with_history(records: DataFrame, history: DataFrame) -> DataFrame:
+    """Each labelled record beside the version of its officer that held on its extract date.
+
+    ``changed`` names the columns in which they differ, in the history's order; it is null where no version held yet.
+    """
+    matched = as_of_join(records, history, "id", "extract_date", "valid_from", "version")
+    differs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"held.{c}")), F.lit(c)) for c in WIDE_COLUMNS]))
+    return matched.select("file", "line_no", "id", "extract_date", "held.version", "held.valid_from", F.when(F.col("held").isNotNull(), differs).alias("changed"))
+
+
+def records_against_history(spark: SparkSession, root: str) -> DataFrame:
+    """Set every landed record beside the history, to find records that are backdated or were overtaken."""
+    history = officer_history_scd2(spark, root)
+    records = valid_records(landing_lines(spark, root)).where("id is not null").withColumn("extract_date", extract_date(F.col("file")))
+    return compare_with_history(strings_empty_as_null(label_records(records, load_star_files(spark, root).dims)), history)
+
+
+_CHANGED = ", ".join(f"CASE WHEN r.{c} IS DISTINCT FROM h.{c} THEN '{c}' END" for c in WIDE_COLUMNS)
+RECORDS_AGAINST_HISTORY_SQL = f"""
+WITH history AS ({OFFICER_HISTORY_SQL}), records AS (
+  SELECT v.file, v.line_no, {", ".join(f"v.{c}" for c in OFFICER_ATTRIBUTES)}, {", ".join(f"NULLIF({c}, '') AS {c}" for c in LABEL_COLUMNS)},
+    CAST(regexp_extract(v.file, 'extract_date=([0-9-]+)', 1) AS DATE) AS extract_date
+  FROM ({VALID_RECORDS_SQL}) v LEFT JOIN qual_info USING (qual_id) LEFT JOIN source_info USING (source_id) LEFT JOIN post_info USING (post_id)
+  LEFT JOIN dept_info USING (dept_id) LEFT JOIN domicile_info USING (dom_id) LEFT JOIN cadre_info USING (cadre_id)
+  LEFT JOIN location_info USING (loc_id) LEFT JOIN pay_level_info USING (level_id) WHERE v.id IS NOT NULL
+)
+SELECT r.file, r.line_no, r.id, r.extract_date, h.version, h.valid_from,
+  CASE WHEN h.id IS NOT NULL THEN list_filter([{_CHANGED}], lambda c: c IS NOT NULL) END AS changed
+FROM records r LEFT JOIN history h ON h.id = r.id AND h.valid_from <= r.extract_date AND (h.valid_to IS NULL OR h.valid_to > r.extract_date)
+"""
+
+
 def transfer_flows(history: DataFrame) -> DataFrame:
     """Moves per year between locations, from versions that held for at least a day."""
     held = history.where("valid_to is null or valid_to != valid_from")

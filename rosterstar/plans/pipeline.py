@@ -23,6 +23,7 @@ from rosterstar.session import new_run_id, scratch_dir
 from rosterstar.sources.csv import scan_csv_typed
 from rosterstar.sinks.csv import csv_location, export_dataset, promote_dataset, read_csv_dataset, write_csv
 from rosterstar.sinks.datasets import publish_parquet, read_parquet
+from rosterstar.sinks.layout import write_in_cells
 from rosterstar.sinks.warehouse import (
     create_table,
     read_date_range,
@@ -308,6 +309,13 @@ def publish_with_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
     return publish_with_quarantine(spark, f"{zone}/warehouse/officers", spec, f"{zone}/quarantine/officers")
 
 
+def multi_column_layout_job(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Store the published rows so that reads by pay level, cadre or location alone skip most files; read them with their file."""
+    path = path or scratch_dir(spark, "cells_table") + "/officers"
+    write_in_cells(published_rows_from(spark, root), ["pay_level", "cadre", "location"], path)
+    return spark.read.schema(WIDE_SCHEMA).parquet(path).select(*WIDE_COLUMNS, F.regexp_extract(F.col("_metadata.file_path"), "[^/]+/[^/]+$", 0).alias("stored_file"))
+
+
 def snapshot_tables_job(spark: SparkSession, root: str) -> DataFrame:
     return snapshot_tables(spark, FileTableSource(root), SOURCE_TABLES, scratch_dir(spark, "snapshot") + "/input")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import zlib
 
 import duckdb
 
@@ -12,6 +13,7 @@ import duckdb
 def duck_rows(sql: str, sf_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")
     for name in os.listdir(sf_dir):
         con.execute(f"CREATE VIEW {name.removesuffix('.parquet')} AS SELECT * FROM read_parquet('{os.path.join(sf_dir, name)}')")
     cur = con.execute(sql)

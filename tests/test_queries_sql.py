@@ -1,8 +1,9 @@
 """Each library job against its checking SQL (DuckDB over the same Parquet tables) at sf0.01."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from rosterstar.plans import checks, history, landing, pipeline, published, reports
+from rosterstar.plans import careers, checks, evidence, history, landing, pipeline, published, refresh, reports
 from tests.compare import assert_same
 
 CASES = {
@@ -48,6 +49,11 @@ CASES = {
     "officer_history_scd2": (history.officer_history_scd2, history.OFFICER_HISTORY_SQL),
     "transfer_flows_between_locations": (history.transfer_flows_between_locations, history.TRANSFER_FLOWS_SQL),
     "headcount_by_location_over_time": (history.headcount_by_location_over_time, history.HEADCOUNT_BY_LOCATION_OVER_TIME_SQL),
+    "refresh_published_table": (refresh.refresh_published_table, refresh.REFRESH_PUBLISHED_TABLE_SQL),
+    "time_in_pay_level": (careers.time_in_pay_level, careers.TIME_IN_PAY_LEVEL_SQL),
+    "records_against_history": (history.records_against_history, history.RECORDS_AGAINST_HISTORY_SQL),
+    "type_evidence": (evidence.type_evidence, evidence.TYPE_EVIDENCE_SQL),
+    "locate_differences": (refresh.locate_differences, refresh.LOCATE_DIFFERENCES_SQL),
     "write_csv": (pipeline.write_csv_job, pipeline.WRITE_CSV_SQL),
     "promote_dataset": (pipeline.promote_dataset_job, pipeline.PROMOTE_DATASET_SQL),
     "export_dataset": (pipeline.export_dataset_job, pipeline.EXPORT_DATASET_SQL),
@@ -86,3 +92,20 @@ def test_sample_is_subset_with_expected_size(spark, sf01):
     n = rows.count()
     assert abs(sample.count() - 0.01 * n) <= 4 * (0.01 * n) ** 0.5 + 2
     assert sorted(map(tuple, sample.collect())) == sorted(map(tuple, reports.sample_officers_by_cadre(spark, sf01).collect()))
+
+
+def test_drift_matches_sql_to_the_ninth_decimal(spark, sf01):
+    found = evidence.extract_drift(spark, sf01)
+    assert_same(found.withColumn("drift", F.round("drift", 9)), evidence.EXTRACT_DRIFT_SQL, sf01)
+
+
+def test_each_value_of_the_laid_out_columns_lies_in_few_files(spark, sf01):
+    stored = pipeline.multi_column_layout_job(spark, sf01)
+    rows = published.published_rows(spark, sf01)
+    assert stored.drop("stored_file").exceptAll(rows).count() == 0 and stored.count() == rows.count()
+    held = stored.select("stored_file", "pay_level", "cadre", "location").toPandas()
+    assert held.stored_file.nunique() >= 64
+    for column in ("pay_level", "cadre", "location"):
+        ranges = held.dropna(subset=[column]).groupby("stored_file")[column].agg(["min", "max"])
+        for value, share in (held[column].value_counts() / len(held)).items():
+            assert ((ranges["min"] <= value) & (ranges["max"] >= value)).sum() / held.stored_file.nunique() <= share + 0.5, (column, value)
