@@ -8,7 +8,9 @@ point leaves the last committed snapshot in place. Running the same write twice
 publishes the same content twice. Nothing under the root is ever removed.
 
 A dataset that grows by numbered batches has a folder and a marker for each
-batch instead, and readers take all of them.
+batch instead, and readers take all of them. :func:`merge_batches` copies the
+rows of small batches into larger files, and publishes a list of the folders
+that the copies stand for; readers then take the copies.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from rosterstar.session import new_run_id
 COMMITS = "_commits"
 SNAPSHOT_PREFIX = "snapshot-"
 BATCH_PREFIX = "batch-"
+MERGES = "_merges"
+TARGET_BYTES = 128 * 1024 * 1024
 
 
 class NoSnapshotError(FileNotFoundError):
@@ -97,12 +101,63 @@ def append_batch(df: DataFrame, root: str, batch_id: int) -> None:
         _commit(spark, root, name)
 
 
+def _merges(spark: SparkSession, root: str) -> dict[str, list[str]]:
+    """Folders of merged rows, each with the batches that it stands for."""
+    merges = current_snapshot(spark, f"{root.rstrip('/')}/{MERGES}")
+    return {r["folder"]: r["batches"] for r in spark.read.parquet(merges).collect()} if merges else {}
+
+
+def batch_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders that hold the rows of all committed batches, each once."""
+    merges = _merges(spark, root)
+    merged = {batch for batches in merges.values() for batch in batches}
+    return sorted({*merges, *_committed(spark, root, BATCH_PREFIX)} - merged)
+
+
 def read_batches(spark: SparkSession, root: str) -> DataFrame:
     """All committed batches under ``root``."""
-    names = _committed(spark, root, BATCH_PREFIX)
+    names = batch_folders(spark, root)
     if not names:
         raise NoSnapshotError(f"no committed batch under {root}")
-    return spark.read.parquet(*[f"{root.rstrip('/')}/{n}" for n in sorted(names)])
+    return spark.read.parquet(*[f"{root.rstrip('/')}/{n}" for n in names])
+
+
+def read_batch_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
+    """The last committed batch with a smaller number, or None."""
+    names = [n for n in _committed(spark, root, BATCH_PREFIX) if int(n.split("-")[1]) < batch_id]
+    return spark.read.parquet(f"{root.rstrip('/')}/{max(names)}") if names else None
+
+
+def read_batch(spark: SparkSession, root: str, batch_id: int) -> DataFrame:
+    (name,) = _committed(spark, root, f"{BATCH_PREFIX}{batch_id:012d}-")
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+
+
+def _file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    fs, path = _hadoop_path(spark, folder)
+    return [s.getLen() for s in fs.listStatus(path) if s.isFile() and not s.getPath().getName().startswith(("_", "."))]
+
+
+def merge_batches(spark: SparkSession, root: str, target_bytes: int = TARGET_BYTES) -> int:
+    """Merge the folders with files under half the target size; returns how many there were.
+
+    Rows stay the same, and so does what a running stream may append. A run that stops before its list is published changes
+    nothing. With at most one small file there is nothing to merge. Only one merge may run at a time.
+    """
+    root = root.rstrip("/")
+    sizes = {name: _file_sizes(spark, f"{root}/{name}") for name in batch_folders(spark, root)}
+    small = [name for name, files in sizes.items() if min(files, default=0) < target_bytes / 2]
+    if sum(size < target_bytes / 2 for name in small for size in sizes[name]) <= 1:
+        return 0
+    # Larger files compress better, so these aim at one to two times the target.
+    files = max(1, sum(sum(sizes[name]) for name in small) // target_bytes)
+    merged = "merged-" + new_run_id()
+    spark.read.parquet(*[f"{root}/{name}" for name in small]).repartition(files).write.mode("errorifexists").parquet(f"{root}/{merged}")
+    merges = _merges(spark, root)
+    stands_for = sorted(batch for name in small for batch in merges.get(name, [name]))
+    rows = [(folder, batches) for folder, batches in merges.items() if folder not in small] + [(merged, stands_for)]
+    publish_parquet(spark.createDataFrame(rows, "folder string, batches array<string>").coalesce(1), f"{root}/{MERGES}")
+    return len(small)
 
 
 def ensure_folder(spark: SparkSession, uri: str) -> None:

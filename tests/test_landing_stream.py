@@ -1,9 +1,12 @@
+import datetime as dt
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
-from rosterstar.sinks.datasets import append_batch, read_batches
+from rosterstar.sinks.datasets import append_batch, batch_folders, merge_batches, read_batches
 from rosterstar.sources.tables import load_star_files
-from rosterstar.streaming.landing_stream import appointments_by_year_result, stream_appointments_by_year, stream_landing_to_table
+from rosterstar.streaming.landing_stream import appointments_by_year_result, stream_appointments_by_year, stream_landing_to_table, stream_overdue_officers
 
 # Made-up extract lines. First lines are skipped even where they look like records.
 RECORD = "{},Doe,M,1980-01-02,{}-06-07,Active,,21,1,1,1,1,5,5001,1"
@@ -38,7 +41,7 @@ def finish(queries):
 
 def test_a_large_landed_file_is_read_in_splits_and_numbered_throughout(spark, landing, tmp_uri, sf001):
     dims = load_star_files(spark, sf001).dims
-    rows_read = finish(stream_landing_to_table(spark, landing, dims, f"{tmp_uri}/table", f"{tmp_uri}/bad", f"{tmp_uri}/checkpoint"))
+    rows_read = finish([stream_landing_to_table(spark, landing, dims, f"{tmp_uri}/table", f"{tmp_uri}/bad", f"{tmp_uri}/checkpoint")])
     assert min(rows_read) >= sum(map(len, FILES.values()))
     table = read_batches(spark, f"{tmp_uri}/table")
     wanted = {(f, n, line) for f, lines in FILES.items() for n, line in enumerate(lines, 1) if n > 1}
@@ -62,3 +65,52 @@ def test_a_replayed_batch_is_added_once(spark, tmp_uri):
     for batch_id in (0, 1, 1):
         append_batch(spark.range(3), f"{tmp_uri}/grown", batch_id)
     assert read_batches(spark, f"{tmp_uri}/grown").count() == 6
+
+
+def test_small_batches_are_merged_without_changing_the_rows(spark, tmp_uri, monkeypatch):
+    root = f"{tmp_uri}/merged"
+    ids = lambda: sorted(r.id for r in read_batches(spark, root).collect())
+    for batch_id in range(6):
+        append_batch(spark.range(batch_id * 100, batch_id * 100 + 100), root, batch_id)
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr("rosterstar.sinks.datasets.publish_parquet", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge_batches(spark, root)
+    assert ids() == list(range(600)) and len(batch_folders(spark, root)) == 6
+
+    assert merge_batches(spark, root) == 6 and ids() == list(range(600))
+    folders = batch_folders(spark, root)
+    assert len(folders) == 1 and merge_batches(spark, root) == 0 and batch_folders(spark, root) == folders
+    for batch_id in (5, 6):  # one that is there already, and a new one
+        append_batch(spark.range(600, 700), root, batch_id)
+    assert ids() == list(range(700)) and merge_batches(spark, root) == 2 and ids() == list(range(700))
+    assert len(read_batches(spark, root).inputFiles()) == 1
+
+
+def test_merged_files_are_near_the_target_size(spark, tmp_uri):
+    root, target = f"{tmp_uri}/sized", 40_000
+    for batch_id in range(30):
+        append_batch(spark.range(2000).select(F.rand(batch_id).alias("x")).coalesce(1), root, batch_id)
+    merge_batches(spark, root, target)
+    sizes = [os.path.getsize(f.removeprefix("file://")) for f in read_batches(spark, root).inputFiles()]
+    assert sum(s < target / 2 for s in sizes) <= 1 and max(sizes) <= 2 * target
+
+
+def test_silences_do_not_depend_on_the_batches(spark, tmp_path):
+    # Made-up weekly files: who appears in which week. The last file has only a header.
+    weeks = {0: [1, 2, 3], 7: [1, 3], 8: [2], 16: [1, 2], 17: [2, 4], 30: []}
+    start = dt.datetime(2026, 1, 5, tzinfo=dt.timezone.utc)
+    for week, ids in weeks.items():
+        path = tmp_path / "landing" / f"{week:02}.csv"
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("\n".join(["header", *[RECORD.format(i, 2001).replace("Active", f"week {week}") for i in ids]]) + "\n")
+        stamp = (start + dt.timedelta(weeks=week)).timestamp()
+        os.utime(path, (stamp, stamp))
+    silent = {(1, 7), (1, 16), (2, 17), (3, 7), (4, 17)}
+    for files in (1, 4, 50):
+        out = f"file://{tmp_path}/by{files}"
+        finish([stream_overdue_officers(spark, f"file://{tmp_path}/landing", f"{out}/table", f"{out}/state", f"{out}/checkpoint", max_files_per_trigger=files)])
+        found = read_batches(spark, f"{out}/table").select("id", F.unix_seconds("last_seen").alias("at"), F.unix_seconds("overdue_since").alias("since"), "job_status").collect()
+        at = lambda week: int((start + dt.timedelta(weeks=week)).timestamp())
+        assert sorted(map(tuple, found)) == sorted((i, at(w), at(w + 8), f"week {w}") for i, w in silent)
