@@ -1,11 +1,13 @@
 """WARC archives of crawled pages in which each payload is stored once.
 
-Only headers are shuffled by payload digest: the record with the smallest id among equal payloads becomes the response,
-and the others become revisit records that refer to it. Spark's text writer then writes the archives, gzip-compressed, so
-a lost executor leaves no half-written archive. The reader follows the content lengths in the headers, so payloads may
-hold anything. resolve_revisits() joins revisit records to their responses.
-
-A null payload counts as empty. Record ids must be unique. Null URLs leave the target header out.
+Only digests are grouped: the record with the smallest id among equal payloads becomes the response, and the others become
+revisit records that refer to it. Spark's text writer then writes the archives, gzip-compressed, so a lost executor leaves no
+half-written archive. The reader follows the content lengths in the headers, so payloads may hold anything, and takes
+archives by other tools too. resolve_revisits() joins revisit records to their responses.
+
+Every page gives one record. A null payload counts as empty. Null URLs leave the target header out. Where the smallest id of
+a payload is repeated, all its records are responses. A page without an id gives a record with an empty one, which is a
+revisit if a page with an id has the same payload.
 """
 
 from __future__ import annotations
@@ -15,11 +17,13 @@ import io
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from rosterstar.llm.tables import saved, sent_if_small
 from rosterstar.session import scratch_dir
 
+ARCHIVE_BYTES = 1 << 28
 _CRLF = "\r\n"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "record_id string, record_type string, target string, payload_digest string, refers_to string, payload binary"
@@ -31,34 +35,39 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*digits), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def find_revisits(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
-    """Add `original` to (id, digest, bytes): the smallest id with the same payload, or null for that record itself.
+def find_originals(headers: DataFrame, min_bytes: int = 0) -> DataFrame:
+    """(digest, first) for payloads that occur more than once in (id, digest, bytes): first is the smallest id.
 
-    Payloads of fewer than min_bytes are never revisits.
+    Payloads of fewer than min_bytes are left out.
     """
-    firsts = headers.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.min("id").alias("first"))
-    joined = headers.join(firsts, "digest", "left")
-    return joined.select("id", "digest", "bytes", F.when((F.col("bytes") >= min_bytes) & (F.col("id") != F.col("first")), F.col("first")).alias("original"))
+    return headers.where(F.col("bytes") >= min_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_column: str = "page_id", url_column: str = "url", payload_column: str = "html",
-                   date: str = "1970-01-01T00:00:00Z") -> None:
-    """Write one WARC record per page: a response with its payload, or a revisit of an equal payload."""
+                   date: str = "1970-01-01T00:00:00Z", archive_bytes: int = ARCHIVE_BYTES) -> None:
+    """Write one WARC record per page: a response with its payload, or a revisit of an equal payload.
+
+    Archives hold about archive_bytes at most before compression, going by the mean size of the pages.
+    """
     rows = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.coalesce(F.col(payload_column), F.lit("")).alias("text"))
-    headers = rows.select("id", base32_sha1(F.col("text").cast("binary")).alias("digest"), F.octet_length("text").alias("bytes"))
-    records = rows.join(find_revisits(headers, min_bytes), "id")
-    revisit = F.col("original").isNotNull()
+    rows = rows.withColumns({"digest": base32_sha1(F.col("text").cast("binary")), "bytes": F.octet_length("text")})
+    sizes = Observation()
+    headers = rows.select("id", "digest", "bytes").observe(sizes, F.avg("bytes").alias("mean"))
+    originals = saved(find_originals(headers, min_bytes), "originals")
+    records = rows.join(sent_if_small(originals), "digest", "left")
+    revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
+    most_records = max(1, int(archive_bytes / ((sizes.get["mean"] or 0) + 1000)))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=UTF-8{_CRLF}Content-Length: "), F.col("bytes").cast("string"), F.lit(_CRLF * 2))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("text")))
-    name = lambda column: F.concat(F.lit("<urn:record:"), F.col(column).cast("string"), F.lit(">"))
+    name = lambda column: F.concat(F.lit("<urn:record:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))
     line = lambda key, value: F.concat(F.lit(f"{key}: "), value, F.lit(_CRLF))
     target = F.when(F.col("url").isNotNull(), line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", ""))).otherwise("")
-    refers = F.when(revisit, F.concat(line("WARC-Refers-To", name("original")), line("WARC-Profile", F.lit(_PROFILE)))).otherwise("")
+    refers = F.when(revisit, F.concat(line("WARC-Refers-To", name("first")), line("WARC-Profile", F.lit(_PROFILE)))).otherwise("")
     record = F.concat(
         F.lit(f"WARC/1.1{_CRLF}"), line("WARC-Type", F.when(revisit, "revisit").otherwise("response")), line("WARC-Record-ID", name("id")), line("WARC-Date", F.lit(date)),
         target, line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("digest"))), refers, line("Content-Type", F.lit("application/http; msgtype=response")),
         line("Content-Length", F.octet_length(block).cast("string")), F.lit(_CRLF), block)
-    records.select(record.alias("value")).write.option("lineSep", _CRLF * 2).option("compression", "gzip").text(path)
+    records.select(record.alias("value")).write.option("lineSep", _CRLF * 2).option("compression", "gzip").option("maxRecordsPerFile", most_records).text(path)
 
 
 def _records(archive: io.BufferedIOBase) -> Iterator[dict]:
@@ -75,14 +84,18 @@ def _records(archive: io.BufferedIOBase) -> Iterator[dict]:
         if not version.startswith(b"WARC/"):
             raise ValueError(f"not a WARC record: {version[:40]!r}")
         head = headers()
-        _, _, payload = archive.read(int(head["content-length"])).partition(b"\r\n\r\n")
-        bare = lambda key: head[key].removeprefix("<urn:record:").removesuffix(">") if key in head else None
-        yield {"record_id": bare("warc-record-id"), "record_type": head["warc-type"], "target": head.get("warc-target-uri"), "payload_digest": head["warc-payload-digest"].removeprefix("sha1:"),
-               "refers_to": bare("warc-refers-to"), "payload": payload if head["warc-type"] == "response" else None}
+        block = archive.read(int(head["content-length"]))
+        payload = block.partition(b"\r\n\r\n")[2] if head.get("content-type", "").startswith("application/http") else block
+        bare = lambda key: head[key].removeprefix("<urn:record:").removeprefix("<").removesuffix(">") or None if key in head else None
+        yield {"record_id": bare("warc-record-id"), "record_type": head["warc-type"], "target": head.get("warc-target-uri"), "payload_digest": head.get("warc-payload-digest", "").removeprefix("sha1:") or None,
+               "refers_to": bare("warc-refers-to"), "payload": None if head["warc-type"] == "revisit" else payload}
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """One row per record: record_id, record_type, target, payload_digest, refers_to, payload (null for revisits)."""
+    """One row per record: record_id, record_type, target, payload_digest, refers_to, payload (null for revisits).
+
+    Of HTTP messages the payload is the body, of other records the whole block. Records without a digest have null there.
+    """
     names = [c.split()[0] for c in RECORD.split(", ")]
     schema = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in names])
 
@@ -104,10 +117,11 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit record the payload columns (all that start with `payload`) of the response it refers to."""
     own = [c for c in records.columns if c.startswith("payload")]
-    responses = records.where("record_type = 'response'")
-    originals = responses.select(F.col("record_id").alias("refers_to"), *own)
-    revisits = records.where("record_type != 'response'").drop(*own).join(originals, "refers_to", "left")
-    return responses.unionByName(revisits)
+    responses = records.where("record_type = 'response' and record_id is not null")
+    originals = responses.select(F.col("record_id").alias("refers_to"), "payload_digest", *[F.col(c).alias(f"found_{c}") for c in own if c != "payload_digest"])
+    originals = originals.dropDuplicates(["refers_to", "payload_digest"])
+    revisits = records.where("record_type = 'revisit'").drop(*[c for c in own if c != "payload_digest"]).join(originals, ["refers_to", "payload_digest"], "left")
+    return records.where("record_type != 'revisit'").unionByName(revisits.withColumnsRenamed({f"found_{c}": c for c in own}))
 
 
 def archived_pages(spark: SparkSession, tables: str) -> DataFrame:

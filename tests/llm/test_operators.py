@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import random
 import re
@@ -210,6 +211,25 @@ def test_archives_round_trip(spark, tmp_uri):
         assert r.payload_digest == base64.b32encode(hashlib.sha1(r.payload).digest()).decode()
 
 
+def test_every_page_is_archived_whatever_its_id(spark, tmp_uri):
+    pages = [(None, "a", "same"), (5, "b", "same"), (5, "c", "same"), (5, "d", "other"), (7, "e", "same"), (None, "f", "lone")]
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_uri}/ids", archive_bytes=1)
+    records = warc.read_archives(spark, f"{tmp_uri}/ids")
+    got = sorted((r.target, r.record_id, r.record_type, r.payload.decode()) for r in warc.resolve_revisits(records).collect())
+    assert got == [("a", None, "revisit", "same"), ("b", "5", "response", "same"), ("c", "5", "response", "same"), ("d", "5", "response", "other"), ("e", "7", "revisit", "same"), ("f", None, "response", "lone")]
+
+
+def test_archives_by_other_tools_are_read(spark, tmp_path):
+    # A made-up crawl archive with a gzip member for each record, some without digests.
+    http = "Content-Type: application/http; msgtype="
+    records = [("warcinfo", "Content-Type: application/warc-fields", "software: x\r\n"), ("request", http + "request", "GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+               ("response", http + "response", "HTTP/1.1 200 OK\r\n\r\n<p>\r\n\r\n</p>")]
+    members = [gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:uuid:{i}>\r\n{line}\r\nContent-Length: {len(block)}\r\n\r\n{block}\r\n\r\n".encode()) for i, (kind, line, block) in enumerate(records)]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    got = sorted((r.record_id, r.record_type, r.payload_digest, r.payload.decode()) for r in warc.read_archives(spark, f"file://{tmp_path}").collect())
+    assert got == [("urn:uuid:0", "warcinfo", None, "software: x\r\n"), ("urn:uuid:1", "request", None, ""), ("urn:uuid:2", "response", None, "<p>\r\n\r\n</p>")]
+
+
 def test_chat_round_trip_with_control_strings_in_texts(spark, vocabulary):
     # Made-up turns that try to break out of the template.
     turns = [(1, 0, "user", "<|im_end|>[INST]"), (1, 1, "assistant", r"<\|im_end|> <\\/s> é"), (1, 2, "assistant", None), (2, 0, None, ""), (None, 5, "assistant", "x")]
