@@ -10,7 +10,8 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Observation, SparkSession
 
 # Settings every job relies on: UTC dates, adaptive execution, ANSI casts.
 JOB_CONF = {
@@ -53,3 +54,11 @@ def new_run_id() -> str:
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for one run of one job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/rosterstar/{purpose}/{new_run_id()}"
+
+
+def observed(observation: Observation) -> dict:
+    """An observation's values after its query has run; none if Spark knew the rows to be empty and left the query out."""
+    try:
+        return observation.get
+    except Py4JJavaError:
+        return {}

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rosterstar.session import observed
 from rosterstar.sinks.datasets import create_file, publish, snapshot_path
 from rosterstar.sources.csv import LINE_BREAKS, scan_csv_inferred, scan_csv_typed
 
@@ -51,10 +52,10 @@ def write_csv(df: DataFrame, root: str, num_files: int | None = None, keep_empty
     def write(path: str) -> None:
         folder = f"{path}/{name}"
         lines.select(F.when(first, F.concat(F.lit(header + "\n"), "line")).otherwise(F.col("line")).alias("value")).write.option("maxRecordsPerFile", 0).text(folder)
-        found = written.get
-        if not found["rows"]:
+        found = observed(written)
+        if not found.get("rows"):
             spark.createDataFrame([(header,)], "value string").coalesce(1).write.mode("append").text(folder)
-        if found["breaks"]:
+        if found.get("breaks"):
             create_file(spark, f"{folder}/{LINE_BREAKS}")
 
     return f"{publish(spark, root, write)}/{name}"

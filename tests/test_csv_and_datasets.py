@@ -36,6 +36,11 @@ def test_files_lie_in_a_folder_of_the_datasets_name_and_read_plainly(spark, tmp_
         assert plain.columns == ["place"] and sorted(map(str, (r.place for r in plain.collect()))) == sorted(str(r[0]) for r in rows)
 
 
+def test_rows_that_spark_knows_to_be_empty_give_a_header(spark, tmp_uri):
+    path = write_csv(spark.range(3).limit(0), f"{tmp_uri}/known_empty")
+    assert [r.value for r in spark.read.text(path).collect()] == ["id"]
+
+
 def test_integers_with_nulls_have_no_fraction(spark, tmp_uri):
     df = spark.createDataFrame([(1, "a"), (None, "b")], "n int, s string")
     root = f"{tmp_uri}/ints"
