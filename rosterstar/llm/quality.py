@@ -112,7 +112,7 @@ def text_statistics(block: Block) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(block.data == 0x0A)
     starts = np.union1d(block.offsets[:-1], breaks + 1)
     starts = starts[starts < len(block.data)]
-    ends = np.minimum(np.append(starts[1:], len(block.data)), len(block.data))
+    ends = np.append(starts, len(block.data))[1:]
     ends = ends - (block.data[ends - 1] == 0x0A)
     has_word = np.searchsorted(block.starts, ends) > np.searchsorted(block.starts, starts)
     starts, ends = starts[has_word], ends[has_word]

@@ -183,11 +183,12 @@ def hide_secrets(documents: DataFrame, false_share: float = FALSE_SHARE, text_co
     The texts are scanned twice: first to decide which chances to report, then to replace. So ids play no part, and may be
     missing or repeated.
     """
-    texts = documents.select(F.struct(*documents.columns).alias("row"), F.col(text_column).alias("text"))
-    limit = discovery_limit(saved(scan_texts(texts.select("text")).select(F.explode("other.test").alias("test")).select("test.*"), "secret-tests"), false_share)
-    found = scan_texts(texts).select("row", "text", F.explode(F.array(reported_spans(limit))).alias("spans"))
-    hidden = without_spans(F.col("text"), F.col("spans"))
-    return found.select(*[hidden.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns])
+    names = [f"column_{i}" for i in range(len(documents.columns))]  # theirs could be those of the scan
+    texts, text = documents.toDF(*names), names[documents.columns.index(text_column)]
+    tests = saved(scan_texts(texts.select(text), text).select(F.explode("other.test").alias("test")).select("test.*"), "secret-tests")
+    limit = discovery_limit(tests, false_share)
+    found = scan_texts(texts, text).select(*names, F.explode(F.array(reported_spans(limit))).alias("spans"))
+    return found.withColumn(text, without_spans(F.col(text), F.col("spans"))).select(*names).toDF(*documents.columns)
 
 
 def document_secrets(spark: SparkSession, tables: str) -> DataFrame:

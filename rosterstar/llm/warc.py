@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.llm.tables import saved, sent_if_small
-from rosterstar.session import scratch_dir
+from rosterstar.session import observed, scratch_dir
 
 ARCHIVE_BYTES = 1 << 28
 _CRLF = "\r\n"
@@ -56,7 +56,7 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = 0, id_column: s
     originals = saved(find_originals(headers, min_bytes), "originals")
     records = rows.join(sent_if_small(originals), "digest", "left")
     revisit = F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))
-    most_records = max(1, int(archive_bytes / ((sizes.get["mean"] or 0) + 1000)))
+    most_records = max(1, int(archive_bytes / ((observed(sizes).get("mean") or 0) + 1000)))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=UTF-8{_CRLF}Content-Length: "), F.col("bytes").cast("string"), F.lit(_CRLF * 2))
     block = F.concat(http, F.when(revisit, "").otherwise(F.col("text")))
     name = lambda column: F.concat(F.lit("<urn:record:"), F.coalesce(F.col(column).cast("string"), F.lit("")), F.lit(">"))

@@ -126,10 +126,12 @@ def test_known_and_unknown_secrets_are_found_and_hidden(spark):
     assert hidden == dict(rows) | {0: 'é [secret]" end', 1: "[secret]", 2: "see [secret] here"}
 
 
-def test_secrets_are_hidden_whatever_the_ids(spark):
+def test_secrets_are_hidden_whatever_the_ids(spark, tmp_uri):
     # Made-up credentials in rows without an id and with a repeated one.
     rows = [(None, "é token=abcdefgh1 é", 1), (5, "AKIA" + "ABCD1234EFGH", 2), (5, "clean", 3), (6, None, 4)]
     table = spark.createDataFrame(rows, "doc_id long, text string, known int")
+    table.write.parquet(f"{tmp_uri}/table")
+    table = spark.read.parquet(f"{tmp_uri}/table")
     assert sorted(map(tuple, secrets.hide_secrets(table).collect()), key=lambda r: r[2]) == [(None, "é [secret] é", 1), (5, "[secret]", 2), (5, "clean", 3), (6, None, 4)]
 
 
