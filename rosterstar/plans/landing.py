@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from rosterstar.operators.star import denormalize_star
 from rosterstar.session import scratch_dir
-from rosterstar.sinks.csv import write_csv
+from rosterstar.sinks.csv import read_with_empty_texts, write_csv
 from rosterstar.sinks.datasets import publish_parquet, read_parquet
 from rosterstar.sources.landing import classify_lines, extract_date, invalid_lines, spread_lines, valid_records
-from rosterstar.sources.csv import scan_csv_typed
 from rosterstar.sources.tables import FileTableSource, load_star_files
 from rosterstar.specs import LABEL_COLUMNS, OFFICER_ATTRIBUTES, OFFICER_COLUMNS
 
@@ -194,8 +193,8 @@ def transform_landing_files(spark: SparkSession, root: str, zone: str | None = N
     star = load_star_files(spark, root)
     publish_parquet(invalid_lines(lines), f"{zone}/quarantine")
     joined = transform_landing_records(lines, star.dims)
-    written = write_csv(joined, f"{zone}/processed/officers")
-    return scan_csv_typed(spark, written, joined.schema, check=False)
+    written = write_csv(joined, f"{zone}/processed/officers", keep_empty=True)
+    return read_with_empty_texts(spark, written, joined.schema)
 
 
 TRANSFORM_LANDING_FILES_SQL = f"""

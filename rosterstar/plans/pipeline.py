@@ -21,7 +21,7 @@ from rosterstar.operators.star import denormalize_star
 from rosterstar.plans.published import PUBLISHED_ROWS_SQL, WIDE_ROWS_SQL, required_filled, to_published, wide_rows
 from rosterstar.session import new_run_id, scratch_dir
 from rosterstar.sources.csv import scan_csv_typed
-from rosterstar.sinks.csv import csv_location, export_dataset, promote_dataset, read_csv_dataset, write_csv
+from rosterstar.sinks.csv import csv_location, export_dataset, promote_dataset, read_csv_dataset, read_with_empty_texts, write_csv
 from rosterstar.sinks.datasets import publish_parquet, read_parquet
 from rosterstar.sinks.layout import write_in_cells
 from rosterstar.sinks.warehouse import (
@@ -105,8 +105,7 @@ def etl_direct(spark: SparkSession, source, path: str, dims=STAR_DIMENSIONS, fac
     frames = resolve_tables(spark, source, [fact] + [d.table for d in dims])
     joined = denormalize_star(frames[fact], [(d, frames[d.table]) for d in dims])
     written = write_csv(joined, path, keep_empty=True)
-    # A text equal to nullValue reads as null, so it is one that no table holds.
-    return scan_csv_typed(spark, written, joined.schema, check=False, nullValue="\u0001null\u0001", emptyValue="")
+    return read_with_empty_texts(spark, written, joined.schema)
 
 
 # -- CSV zone jobs over the tables under a root --------------------------------------------------

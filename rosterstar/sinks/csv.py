@@ -74,6 +74,12 @@ def read_csv_dataset(spark: SparkSession, root: str, schema: T.StructType | None
     return scan_csv_typed(spark, [path], schema, check=False)
 
 
+def read_with_empty_texts(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read files written with ``keep_empty``: empty texts stay apart from nulls."""
+    # A text equal to nullValue reads as null, so it is one that no table holds.
+    return scan_csv_typed(spark, path, schema, check=False, nullValue="\u0001null\u0001", emptyValue="")
+
+
 def promote_dataset(spark: SparkSession, src: str, dst: str, schema: T.StructType | None = None) -> str:
     """Read the dataset at ``src`` (parsing values again) and rewrite it at ``dst``."""
     return write_csv(read_csv_dataset(spark, src, schema), dst)

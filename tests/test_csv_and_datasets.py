@@ -2,7 +2,7 @@ import datetime as dt
 
 import pytest
 
-from rosterstar.sinks.csv import csv_location, read_csv_dataset, write_csv
+from rosterstar.sinks.csv import csv_location, read_csv_dataset, read_with_empty_texts, write_csv
 from rosterstar.sinks.datasets import current_snapshot, publish
 from rosterstar.sources.csv import scan_csv_inferred, scan_csv_typed
 
@@ -24,7 +24,7 @@ def test_empty_texts_can_be_kept_apart_from_nulls(spark, tmp_uri):
     rows = [(v, v, i) for i, v in enumerate(["", None, *AWKWARD])]
     df = spark.createDataFrame(rows, "a string, b string, n int")
     path = write_csv(df, f"{tmp_uri}/kept", keep_empty=True)
-    back = scan_csv_typed(spark, path, df.schema, check=False, nullValue="\x01null\x01", emptyValue="")
+    back = read_with_empty_texts(spark, path, df.schema)
     assert sorted(map(tuple, back.collect()), key=lambda r: r[2]) == rows
 
 

@@ -1,9 +1,11 @@
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
 
 from rosterstar.operators.schema import RequiredColumnsError
+from rosterstar.plans.pipeline import etl_direct, publish_table
 from rosterstar.sinks.csv import csv_location, write_csv
 from rosterstar.sinks.warehouse import (
     TableSchemaMismatchError,
@@ -15,6 +17,7 @@ from rosterstar.sinks.warehouse import (
     truncate_load,
 )
 from rosterstar.specs import WIDE_SCHEMA, officers_table_spec
+from tests.rows import lookups, officer, officers_df
 
 D = dt.date
 
@@ -73,3 +76,22 @@ def test_header_only_csv_loads_empty_table(spark, tmp_uri):
     write_csv(spark.createDataFrame([], WIDE_SCHEMA), src)
     create_table(spark, spec)
     assert truncate_load(spark, [csv_location(spark, src)], spec).count() == 0
+
+
+def test_publishing_loads_all_rows_and_replaces_the_earlier_ones(spark, tmp_uri):
+    spec = officers_table_spec(f"{tmp_uri}/table", database="published_" + uuid.uuid4().hex[:8])
+    for rows in ([wide_row(1, D(2001, 1, 1), name="two\nlines"), wide_row(2, D(2002, 1, 1))], [wide_row(3, D(2010, 1, 1), name='say "hi", ')]):
+        write_csv(spark.createDataFrame(rows, WIDE_SCHEMA), f"{tmp_uri}/warehouse/officers")
+        published = publish_table(spark, f"{tmp_uri}/warehouse/officers", f"{tmp_uri}/export", spec)
+        assert sorted((r.id, r.name) for r in published.collect()) == sorted((r[0], r[1]) for r in rows)
+
+
+def test_line_breaks_and_empty_texts_survive_the_direct_job(spark, tmp_uri):
+    names = ["two\nlines", "", " outer ", None]
+    tables = {"officers": officers_df(spark, [officer(i, name=n) for i, n in enumerate(names)])} | {d.table: df for d, df in lookups(spark)}
+
+    class Source:
+        def table(self, spark, name):
+            return tables[name]
+
+    assert {r.id: r.name for r in etl_direct(spark, Source(), f"{tmp_uri}/direct").collect()} == dict(enumerate(names))
