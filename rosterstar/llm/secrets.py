@@ -4,11 +4,13 @@ Only built-in functions are used, so the scan runs inside Spark's generated code
 
 Known patterns are credentials assigned to names such as `password`, cloud access keys, and long hexadecimal strings.
 Other candidates are runs of 20 or more key characters that mix letters and digits. A candidate's alphabet is inferred
-(hexadecimal, base32 or base64), and three tests ask whether it looks drawn from it at random: a chi-squared test of even
-use, a test of the runs above and below the middle of the alphabet, and a test of correlation between neighbours. The
-reverse error is controlled too: written language also looks even if it is short. So each candidate gets the probability
-that language of its length uses the alphabet as evenly, and the Benjamini-Hochberg rule picks which candidates to report
-so that at most FALSE_SHARE of them are expected to be language. Only a histogram of these probabilities is gathered.
+(hexadecimal in either case, base32 or base64), and three tests ask whether it looks drawn from it at random: a chi-squared
+test of even use, a test of the runs above and below the middle of the alphabet, and a test of correlation between
+neighbours. The reverse error is controlled too: names such as `ServiceConfigUserPage42` also look even if they are short.
+So each candidate gets the probability that a name of its length uses the alphabet as evenly and changes as often between
+small letters, capitals and digits. The Benjamini-Hochberg rule then picks which candidates to report so that at most
+FALSE_SHARE of them are expected to be names or prose. Only a histogram of these probabilities is gathered. Identifiers
+drawn at random, such as version 4 UUIDs, are reported: nothing in them tells them from keys.
 
 Null and empty texts have no secrets. Repeated rows are reported each for itself. Positions count code points.
 """
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +32,21 @@ KNOWN = {"assign": ASSIGNED, "access": "AKIA[A-Z0-9]{12,}", "hex": "[0-9a-f]{32,
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}"
 ANY = "(?i:password|passwd|secret|token|api_?key)|AKIA|" + CANDIDATE
 
-#: Characters of each encoding in order of their value, and how much more unevenly language uses them than chance does:
-#: the encoding's size times the chance that two letters of a text are equal (about 0.066), less 1.
-ENCODINGS = {"hex": ("0123456789abcdef", 1.2), "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1), "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 3.2)}
+
+class Encoding(NamedTuple):
+    """An alphabet in order of its values, and how names written in it differ from random strings."""
+
+    alphabet: str
+    unevenness: float  # the alphabet's size times the chance that two letters of a name are equal, less 1
+    changes: float  # share of neighbours of different kinds (small letters, capitals, others) in names that change often
+    spread: float  # variance of the number of changes, for each pair of neighbours
+
+
+ENCODINGS = {
+    "hex": Encoding("0123456789abcdef", 1.2, 0.15, 0.1),
+    "base32": Encoding("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 1.1, 0.06, 0.05),
+    "base64": Encoding("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 2.2, 0.33, 0.1),
+}
 FALSE_SHARE = 0.01
 WIDEST = 4.0  # standard deviations that a random string may lie off in any of the tests
 HIDDEN = "[secret]"
@@ -94,12 +109,11 @@ def _normal_tail(z: Column) -> Column:
 
 
 def randomness(candidate: Column) -> Column:
-    """(random, chance) of a string: whether it passes the tests, and how likely language of its length is as even."""
-    bare = F.regexp_replace(candidate, "[=_-]", "")
-    encoding = F.when(F.regexp_like(candidate, F.lit("^[0-9a-f]+$")), "hex").when(F.regexp_like(candidate, F.lit("^[A-Z2-7]+=*$")), "base32").otherwise("base64")
+    """(random, chance) of a string: whether it passes the tests, and how likely a name of its length looks as random."""
+    written = F.regexp_replace(candidate, "[=_-]", "")
 
-    def tests(name: str) -> Column:
-        alphabet, unevenness = ENCODINGS[name]
+    def tests(name: str, bare: Column) -> Column:
+        alphabet, unevenness, usual_changes, spread = ENCODINGS[name]
         size, length = len(alphabet), F.char_length(bare).cast("double")
         characters = F.split(bare, "")
         squares = F.aggregate(F.array_distinct(characters), F.lit(0.0), lambda total, c: total + F.pow(length - F.char_length(F.replace(bare, c, F.lit(""))), 2.0))
@@ -112,10 +126,12 @@ def randomness(candidate: Column) -> Column:
         changes = F.size(F.filter(pairs, lambda p: (p["a"] > 0) != (p["b"] > 0))).cast("double")
         runs = (changes - (length - 1) / 2) / F.sqrt((length - 1) / 4)
         passed = (even <= size - 1 + WIDEST * math.sqrt(2 * (size - 1))) & (F.abs(serial) <= WIDEST) & (F.abs(runs) <= WIDEST)
-        language = (even - (size - 1) - length * unevenness) / F.sqrt(2 * (size - 1) + 4 * length * unevenness)
-        return F.struct(passed.alias("random"), _normal_tail(language).alias("chance"))
+        evenness = (even - (size - 1) - length * unevenness) / F.sqrt(2 * (size - 1) + 4 * length * unevenness)
+        kinds = F.char_length(F.regexp_replace(bare, "[a-z]+|[A-Z]+|[0-9+/]+", "."))
+        sameness = (usual_changes * (length - 1) - (kinds - 1)) / F.sqrt(spread * F.greatest(length - 1, F.lit(1.0)))
+        return F.struct(passed.alias("random"), _normal_tail((evenness + sameness) / math.sqrt(2)).alias("chance"))
 
-    return F.when(encoding == "hex", tests("hex")).when(encoding == "base32", tests("base32")).otherwise(tests("base64"))
+    return F.when(F.regexp_like(written, F.lit("^([0-9a-f]+|[0-9A-F]+)$")), tests("hex", F.lower(written))).when(F.regexp_like(written, F.lit("^[A-Z2-7]+$")), tests("base32", written)).otherwise(tests("base64", written))
 
 
 def _slim(spans: Column) -> Column:

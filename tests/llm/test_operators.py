@@ -7,6 +7,7 @@ import hashlib
 import random
 import re
 import time
+import uuid
 import zlib
 
 import numpy as np
@@ -126,6 +127,23 @@ def test_known_and_unknown_secrets_are_found_and_hidden(spark):
     assert hidden == dict(rows) | {0: 'é [secret]" end', 1: "[secret]", 2: "see [secret] here"}
 
 
+def test_reported_keys_are_hardly_ever_names(spark):
+    # Made-up keys in several encodings among made-up names of program parts.
+    capitals, small, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    draw = random.Random(11)
+    forms = {"base64": (capitals + small + digits, 32), "base32": (capitals + "234567", 32), "capital hex": (digits + "ABCDEF", 32), "short hex": (digits + "abcdef", 24)}
+    keys = [(form, "".join(draw.choice(letters) for _ in range(length))) for form, (letters, length) in forms.items() for _ in range(200)]
+    keys += [("uuid", str(uuid.UUID(int=draw.getrandbits(128), version=4))) for _ in range(200)]
+    parts = "service config user page index account order item value status payment report table column cache handler request response manager factory".split()
+    joined = [lambda w: "".join(map(str.title, w)), "_".join, lambda w: "_".join(w).upper(), "-".join, lambda w: w[0] + "".join(map(str.title, w[1:]))]
+    names = [("name", joined[i % 5](draw.choices(parts, k=draw.randint(4, 6))) + str(draw.randrange(100))) for i in range(4000)]
+    table = spark.createDataFrame([(i, form, f"see {text} here") for i, (form, text) in enumerate(keys + names)], "doc_id long, form string, text string").repartition(8)
+    table = table.join(secrets.find_secrets(table), "doc_id")
+    found = {r.form: r["count"] for r in table.where("size(spans) > 0").groupBy("form").count().collect()}
+    assert found.pop("name", 0) <= secrets.FALSE_SHARE * sum(found.values())
+    assert set(found) == {form for form, _ in keys} and min(found.values()) >= 180
+
+
 def test_secrets_are_hidden_whatever_the_ids(spark, tmp_uri):
     # Made-up credentials in rows without an id and with a repeated one.
     rows = [(None, "é token=abcdefgh1 é", 1), (5, "AKIA" + "ABCD1234EFGH", 2), (5, "clean", 3), (6, None, 4)]
