@@ -1,7 +1,7 @@
 """Quality rules: text statistics, and a classifier of hashed word and character n-grams.
 
 The classifier is a logistic regression trained on labelled rows. Its features are relative frequencies of hashed
-words, word pairs and four-byte sequences, so scores don't depend on a text's length. Scores become probabilities by a
+words, word pairs and runs of four characters, so scores don't depend on a text's length. Scores become probabilities by a
 calibration on labelled rows that training has not seen. All texts are then scored in Arrow batches on the executors,
 and a text is kept when its probability of good quality reaches a fixed threshold.
 
@@ -20,8 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.llm.linear import SparseRows, fit_logistic, fit_platt, sigmoid
-from rosterstar.llm.samples import labelled_sample
-from rosterstar.llm.words import SPACED, Block, mix, repeated_in_row, text_blocks
+from rosterstar.llm.samples import SAMPLE_BYTES, labelled_sample
+from rosterstar.llm.words import SPACED, Block, repeated_in_row, text_blocks
 
 BUCKET_BITS = 16
 TRAINING_ROWS = 3000
@@ -36,20 +36,16 @@ _SCALE = 30.0
 
 
 def _bucket_families(block: Block) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For words, word pairs and four-byte sequences: the hashed bucket of each occurrence, and each row's bounds."""
+    """For words, word pairs and runs of four characters: the hashed bucket of each occurrence, and each row's bounds."""
     shift = np.uint64(64 - BUCKET_BITS)
     yield (block.hashes >> shift).astype(np.int64), block.bounds
     first, pairs = block.grams(2)
     yield (pairs >> shift).astype(np.int64) + (1 << BUCKET_BITS), np.searchsorted(first, block.bounds)
-    data = block.data.astype(np.uint64)
-    size = max(len(data) - 3, 0)
-    grams = data[:size] | data[1:size + 1] << np.uint64(8) | data[2:size + 2] << np.uint64(16) | data[3:size + 3] << np.uint64(24)
-    within = np.ones(size, bool)
-    for cut in range(1, 4):
-        edge = block.offsets[1:] - cut
-        within[edge[(edge >= 0) & (edge < size)]] = False
-    place = np.flatnonzero(within)
-    yield (mix(grams[place]) >> shift).astype(np.int64) + (2 << BUCKET_BITS), np.searchsorted(place, block.offsets)
+    characters = np.append(np.flatnonzero(block.characters()), len(block.data))
+    bounds = np.searchsorted(characters, block.offsets)
+    first = np.flatnonzero(np.arange(len(characters) - 1) + 4 <= np.repeat(bounds[1:], np.diff(bounds)))
+    runs = block.span_hashes(characters[first], characters[first + 4])
+    yield (runs >> shift).astype(np.int64) + (2 << BUCKET_BITS), np.searchsorted(first, bounds)
 
 
 @dataclass(frozen=True)
@@ -89,9 +85,12 @@ def _feature_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def train_quality_model(documents: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, id_column: str = "doc_id",
-                        text_column: str = "text", label_column: str = "quality") -> QualityModel | None:
-    """Fit on at most training_rows labelled documents; every fifth of them calibrates. None without both classes."""
-    sample = labelled_sample(documents, labels, label_column, training_rows, None, id_column, text_column)
+                        text_column: str = "text", label_column: str = "quality", sample_bytes: int = SAMPLE_BYTES) -> QualityModel | None:
+    """Fit on at most training_rows labelled documents with at most sample_bytes of text; every fifth of them calibrates.
+
+    None without both classes.
+    """
+    sample = labelled_sample(documents, labels, label_column, training_rows, None, id_column, text_column, sample_bytes)
     schema = f"id {sample.schema['id'].dataType.simpleString()}, label double, features binary, shares binary"
     rows = sorted(sample.mapInArrow(_feature_batches, schema).collect(), key=lambda r: r["id"])
     targets = np.array([r["label"] for r in rows])

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.llm.linear import SparseRows, fit_logistic, sigmoid
-from rosterstar.llm.samples import labelled_sample
+from rosterstar.llm.samples import SAMPLE_BYTES, labelled_sample, within_bytes
 from rosterstar.llm.words import ALPHANUMERIC_LOWER, Block, mix, text_blocks
 
 #: Common English insults, one word each.
@@ -217,10 +217,13 @@ def _per_text(documents: DataFrame, compute: Callable[[Block], np.ndarray], name
 
 
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text", label_column: str = "toxic",
-                         labelled_rows: int = LABELLED_ROWS, classifier_rows: int = CLASSIFIER_ROWS) -> ToxicityModel:
-    """Mine voters from at most labelled_rows labels, let all documents vote, and train on at most classifier_rows of them."""
+                         labelled_rows: int = LABELLED_ROWS, classifier_rows: int = CLASSIFIER_ROWS, sample_bytes: int = SAMPLE_BYTES) -> ToxicityModel:
+    """Mine voters from at most labelled_rows labels, let all documents vote, and train on at most classifier_rows of them.
+
+    The texts of each of the two samples are at most sample_bytes long together.
+    """
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    terms, labelled = _collected_terms(labelled_sample(documents, labels, label_column, labelled_rows, None, id_column, text_column))
+    terms, labelled = _collected_terms(labelled_sample(documents, labels, label_column, labelled_rows, None, id_column, text_column, sample_bytes))
     toxic = labelled > 0.5
     lexicons = [_terms_of(INSULT_WORDS), _terms_of((), INSULT_BEGINNINGS)]
     lexicons += mine_lexicons([w for w, _ in terms], toxic) + mine_lexicons([b for _, b in terms], toxic)
@@ -238,7 +241,7 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, id_column: str
     # Half of the sample has votes, so rare toxic texts are well represented.
     half = [votes.where(condition).orderBy(F.xxhash64("id"), "id").limit(classifier_rows // 2) for condition in ("votes != 0", "votes = 0")]
     chosen = half[0].unionByName(half[1]).select("id", F.col("votes").cast("double").alias("label"))
-    terms, voted = _collected_terms(texts.join(F.broadcast(chosen), "id"))
+    terms, voted = _collected_terms(within_bytes(texts.join(F.broadcast(chosen), "id"), sample_bytes))
     voted = voted.astype(np.int64)
     targets = np.array([probability[v] for v in voted.tolist()])
     vocabulary, place = np.unique(np.concatenate([np.concatenate(t) for t in terms]), return_inverse=True)

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rosterstar.llm import chat, decontamination, near_duplicates, packing, quality, secrets, token_files, toxicity, url_rules, warc
+from rosterstar.llm import chat, decontamination, near_duplicates, packing, quality, samples, secrets, token_files, toxicity, url_rules, warc
 from rosterstar.llm.tokens import Encoder, encode_pieces, read_vocabulary, vocabulary_path
 
 RANDOM = random.Random(5)
@@ -270,6 +270,35 @@ def test_url_rules(spark):
     assert sorted((r.page_id, r.rule or "", r.verdict) for r in got) == sorted([(i, rule or "", verdict) for i, (rule, verdict) in enumerate(urls.values())] * 2)
 
 
+def test_filter_lists_try_few_rules_per_url(spark):
+    # A made-up filter list of thousands of rules, and URLs that some of them fit.
+    lines = ["! comment", "[list]", "", "example.com##.banner", "||x.com^$third-party", "||ads1.example^", "@@||ads1.example/fine/", "/banner/*/img^", "|http://start.example/", "end.html|", "-promo-", "tick*tock", "Shop^"]
+    lines += [f"||site{i}.example^" for i in range(3000)] + [f"/offers{i}/*" for i in range(2000)]
+    rules = url_rules.filter_list_rules(lines)
+    assert len(rules) == len(lines) - 5
+    parts = ["ads1.example", "start.example", "www.site7.example", "site2999.example", "plain.example", "xads1.example", "/fine/", "/banner/a/img", "/banner/img", "/bend.html", "/end.html", "/a-promo-b", "/ticktock", "/shop", "/Shop/x", "/shop_x", "/offers12/", "/offers12", ""]
+    urls = [f"https://{host}{path}{more}" for host in parts[:6] for path in parts[6:] for more in ("", "/", "?q=/offers1/")]
+    separator = "(?:[^a-z0-9_.%-]|$)"
+    plain = [r"^(.*\.)?ads1\.example" + separator, "/banner/.*/img" + separator, r"^start\.example/", r"end\.html$", "-promo-", "tick.*tock", "shop" + separator, r"^([^/]*\.)?site[0-9]+\.example" + separator, "/offers[0-9]+/"]
+
+    def blocked(url):
+        target = url.partition("://")[2].partition("?")[0]
+        return any(re.search(p, target, re.I) for p in plain) and not re.search(r"^([^/]*\.)?ads1\.example/fine/", target)
+
+    got = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()
+    assert {urls[r.page_id]: r.verdict == "block" for r in got} == {url: blocked(url) for url in urls}
+    assert max(r.rules_tried for r in got) <= 10
+
+
+def test_training_takes_bounded_text(spark):
+    rows = [(i, prose(100 if i else 200_000) + (" ###" * 20 if i % 2 else ""), i % 2) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    kept = samples.labelled_sample(table, table, "quality", 50, most_bytes=20_000).collect()
+    lengths = sorted(len(text) for i, text, _ in rows if i)
+    assert 20_000 - 2 * lengths[-1] < sum(len(r.text) for r in kept) <= 20_000
+    assert quality.train_quality_model(table, table, sample_bytes=20_000) is not None
+
+
 def test_empty_tables_give_empty_results(spark, documents, vocabulary, tmp_uri):
     none = documents.limit(0)
     labels = none.select("doc_id", F.lit(1).alias("quality"), F.lit(1).alias("toxic"))
