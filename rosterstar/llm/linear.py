@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+PART_VALUES = 1 << 18
+
 
 def sigmoid(z):
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
@@ -22,18 +25,33 @@ class SparseRows:
     @classmethod
     def of(cls, rows: list[tuple[np.ndarray, np.ndarray]]) -> SparseRows:
         lengths = [len(f) for f, _ in rows]
-        join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
+        join = lambda parts, kind: np.concatenate(parts) if parts else np.zeros(0, kind)
         return cls(join([f for f, _ in rows], np.int64), join([v for _, v in rows], np.float64), np.concatenate(([0], np.cumsum(lengths, dtype=np.int64))))
 
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def _parts(self) -> Iterator[tuple[slice, slice]]:
+        """Rows, and their positions, in parts of about PART_VALUES values, so that intermediate results stay small."""
+        row = 0
+        while row < len(self):
+            stop = max(row + 1, int(np.searchsorted(self.bounds, self.bounds[row] + PART_VALUES, "right")) - 1)
+            yield slice(row, stop), slice(self.bounds[row], self.bounds[stop])
+            row = stop
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
-        total = np.concatenate(([0.0], np.cumsum(weights[self.features] * self.values)))
-        return total[self.bounds[1:]] - total[self.bounds[:-1]]
+        result = np.zeros(len(self))
+        for rows, part in self._parts():
+            total = np.concatenate(([0.0], np.cumsum(weights[self.features[part]] * self.values[part])))
+            result[rows] = np.diff(total[self.bounds[rows.start:rows.stop + 1] - part.start])
+        return result
 
     def transposed_dot(self, per_row: np.ndarray, size: int) -> np.ndarray:
-        return np.bincount(self.features, self.values * np.repeat(per_row, np.diff(self.bounds)), size)
+        result = np.zeros(size)
+        for rows, part in self._parts():
+            lengths = np.diff(self.bounds[rows.start:rows.stop + 1])
+            result += np.bincount(self.features[part], self.values[part] * np.repeat(per_row[rows], lengths), size)
+        return result
 
 
 def fit_logistic(rows: SparseRows, targets: np.ndarray, size: int, steps: int = 60, rate: float = 0.3,

@@ -98,8 +98,10 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training_rows:
     if not len(rows) or len(set(targets[~held])) < 2 or not held.any():
         return None
     sparse = lambda chosen: SparseRows.of([(np.frombuffer(rows[i]["features"], np.int32), np.frombuffer(rows[i]["shares"], np.float32)) for i in np.flatnonzero(chosen)])
-    weights, intercept = fit_logistic(sparse(~held), targets[~held], _FAMILIES << BUCKET_BITS)
-    slope, shift = fit_platt(sparse(held).dot(weights) + intercept, targets[held])
+    training, calibrating = sparse(~held), sparse(held)
+    del rows
+    weights, intercept = fit_logistic(training, targets[~held], _FAMILIES << BUCKET_BITS)
+    slope, shift = fit_platt(calibrating.dot(weights) + intercept, targets[held])
     return QualityModel(weights.astype(np.float32), intercept, slope, shift)
 
 
