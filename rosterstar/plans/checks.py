@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.operators import quality as Q
+from rosterstar.operators.dependencies import find_dependencies
 from rosterstar.operators.linkage import link_person_records as link_records
 from rosterstar.operators.schema import RequiredColumnsError, enforce_required, rename_positional
 from rosterstar.operators.similar_names import similar_records
@@ -25,6 +26,11 @@ def _officers(spark: SparkSession, root: str) -> DataFrame:
     return spread_if_few_partitions(FileTableSource(root).table(spark, "officers"))
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which one or two columns of the officer snapshot determine others, so that entries breaking a rule can be found."""
+    return find_dependencies(_officers(spark, root))
+
+
 def date_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Officer ids with placeholder or impossible dates, one row per (id, kind)."""
     return Q.date_anomalies(_officers(spark, root))

@@ -63,15 +63,19 @@ class JdbcTableSource:
 
     ``splits`` names, for each large table, an integer column and into how many
     ranges of it to read the table in parallel; the database gives the bounds.
+    Ranges are equally wide, or hold equally many rows for the tables in ``uneven``.
     """
 
     conn: JdbcConnection
     splits: dict[str, tuple[str, int]] = field(default_factory=dict)
+    uneven: frozenset[str] = frozenset()
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
-        from rosterstar.sources.jdbc import scan_jdbc_table, split_between_bounds
+        from rosterstar.sources.jdbc import scan_jdbc_evenly, scan_jdbc_table, split_between_bounds
 
         try:
+            if name in self.uneven:
+                return scan_jdbc_evenly(spark, self.conn, name, *self.splits[name])
             split = split_between_bounds(spark, self.conn, name, *self.splits[name]) if name in self.splits else None
             return scan_jdbc_table(spark, self.conn, name, split)
         except Exception as exc:
