@@ -30,8 +30,9 @@ def find_dependencies(df: DataFrame, most_columns: int = 2, most_conflicts: floa
     rows: a few wrong entries don't hide a rule, and values that occur once prove none. Columns without repeated values
     are a key, which determines everything. Null counts as a value. Sets of columns are tried from small to large, and
     larger ones only for what none of their parts determines. Values are compared by 64-bit hashes. Each set's rows are
-    reduced to one per value before the shuffle, and only counts per pair of columns reach the driver. An empty table has
-    no dependencies.
+    reduced to one per value before the shuffle, and only counts per pair of columns reach the driver. Pairs of columns with
+    many values hardly shrink, so a search over pairs shuffles many times the table; most_columns=1 is far cheaper. An
+    empty table has no dependencies.
     """
     if df.isEmpty():
         return df.sparkSession.createDataFrame([], DEPENDENCIES)
