@@ -7,20 +7,29 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rosterstar.session import scratch_dir
+from rosterstar.sinks.datasets import publish_parquet, read_parquet
+
 MOST_CONFLICTS = 0.01
+MOST_SENT = 2_000_000  # repeated values, about 110 bytes each in memory, that are sent to every worker
 DEPENDENCIES = "determinant array<string>, dependent string, repeated_values long, conflicting_values long"
 
 
 def _count_conflicts(hashed: DataFrame, sets: list[tuple[str, ...]], dependents: list[str]) -> list[tuple[int, list[int]]]:
     """Per column set, by its number: how many of its values repeat, and for how many of them each other column varies."""
-    keys = F.array(*[F.xxhash64(*s) for s in sets])
-    rows = hashed.select(F.posexplode(keys).alias("place", "value"), *dependents)
+    spark, folder = hashed.sparkSession, scratch_dir(hashed.sparkSession, "repeated_values")
+    values = F.posexplode(F.array(*[F.xxhash64(*s) for s in sets])).alias("place", "value")
+    # Most values of nearly unique sets occur once. They are found in narrow rows, and only the others take all columns along.
+    publish_parquet(hashed.select(values).groupBy("place", "value").agg(F.count("*").alias("rows")).where("rows > 1").drop("rows"), folder)
+    repeated = read_parquet(spark, folder)
+    repeated = F.broadcast(repeated) if repeated.count() <= MOST_SENT else repeated
+    rows = hashed.select(values, *dependents).join(repeated, ["place", "value"], "left_semi")
     ends = [end(c).alias(f"{end.__name__}_{i}") for i, c in enumerate(dependents) for end in (F.min, F.max)]
-    groups = rows.groupBy("place", "value").agg(F.count("*").alias("rows"), *ends).where("rows > 1")
+    groups = rows.groupBy("place", "value").agg(*ends)
     varies = [F.count_if(F.col(f"min_{i}") != F.col(f"max_{i}")) for i in range(len(dependents))]
     counted = groups.groupBy("place").agg(F.count("*").alias("repeated"), F.array(*varies).alias("varies")).collect()
-    repeated = {row["place"]: (row["repeated"], row["varies"]) for row in counted}
-    return [repeated.get(place, (0, [0] * len(dependents))) for place in range(len(sets))]
+    found = {row["place"]: (row["repeated"], row["varies"]) for row in counted}
+    return [found.get(place, (0, [0] * len(dependents))) for place in range(len(sets))]
 
 
 def find_dependencies(df: DataFrame, most_columns: int = 2, most_conflicts: float = MOST_CONFLICTS) -> DataFrame:
@@ -30,9 +39,8 @@ def find_dependencies(df: DataFrame, most_columns: int = 2, most_conflicts: floa
     rows: a few wrong entries don't hide a rule, and values that occur once prove none. Columns without repeated values
     are a key, which determines everything. Null counts as a value. Sets of columns are tried from small to large, and
     larger ones only for what none of their parts determines. Values are compared by 64-bit hashes. Each set's rows are
-    reduced to one per value before the shuffle, and only counts per pair of columns reach the driver. Pairs of columns with
-    many values hardly shrink, so a search over pairs shuffles many times the table; most_columns=1 is far cheaper. An
-    empty table has no dependencies.
+    reduced to one per value before the shuffle, and only counts per pair of columns reach the driver. A search over pairs
+    still shuffles several times the table; most_columns=1 is far cheaper. An empty table has no dependencies.
     """
     if df.isEmpty():
         return df.sparkSession.createDataFrame([], DEPENDENCIES)
