@@ -129,6 +129,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     path = scratch_dir(spark, "warc")
     write_archives(spark.read.parquet(f"{tables}/pages.parquet"), path)
     records = read_archives(spark, path)
-    measured = records.select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"), base32_sha1(F.col("payload")).alias("payload_digest"))
+    # Revisits hold no payload to measure; the digest in their header leads to the response that does.
+    digest = F.coalesce(base32_sha1(F.col("payload")), "payload_digest")
+    measured = records.select("record_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"), digest.alias("payload_digest"))
     found = resolve_revisits(measured)
     return found.select(F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast("long").alias("refers_to"))

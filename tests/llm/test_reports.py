@@ -1,5 +1,6 @@
 """What the per-document and per-page reports return, checksums included, against plain versions over the smallest tables."""
 
+import base64
 import hashlib
 import re
 import zlib
@@ -8,7 +9,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from rosterstar.llm import decontamination, near_duplicates, secrets, token_files, url_rules
+from rosterstar.llm import decontamination, near_duplicates, secrets, token_files, url_rules, warc
 from rosterstar.llm.tokens import vocabulary_path
 
 SITES = {("org", "/"): "allow", ("example.org", "/es/"): "block", ("example.org", "/en/1"): "block", ("com", "/fr/"): "allow", ("com", "/de/"): "block"}
@@ -97,3 +98,12 @@ def test_site_rules_of_pages(spark, sf001):
         fitting = [(len(h + p), h + p, verdict) for (h, p), verdict in SITES.items() if f".{host}".endswith(f".{h}") and path.startswith(p)]
         assert (row.host, row.path, row.rule) == (host, path, max(fitting)[1] if fitting else None)
         assert row.verdict == max(fitting)[2] if fitting else row.verdict in ("allow", "block")
+
+
+def test_archived_pages_report_equal_payloads_in_full(spark, tmp_uri):
+    pages = {7: "same", 3: "same", 5: None, 9: "", 4: "lone é"}
+    spark.createDataFrame([(i, "http://a/", html) for i, html in pages.items()], "page_id long, url string, html string").write.parquet(f"{tmp_uri}/pages.parquet")
+    found = {r.page_id: tuple(r)[1:] for r in warc.archived_pages(spark, tmp_uri).collect()}
+    size_and_digest = lambda html: (len(html.encode()), base64.b32encode(hashlib.sha1(html.encode()).digest()).decode())
+    first = {7: 3, 9: 5}
+    assert found == {i: (*size_and_digest(html or ""), "revisit" if i in first else "response", first.get(i)) for i, html in pages.items()}
