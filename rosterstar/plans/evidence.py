@@ -29,19 +29,22 @@ def count_type_evidence(lines: DataFrame, names: list[str]) -> DataFrame:
     """(column_name, type, fitting, failing, misfit, misfit_file, misfit_line_no) for the fields of CSV lines.
 
     Counts and first misfits of parts of the data merge into those of the whole, so one pass is enough and no values are
-    shuffled. Headers, blank lines and lines with another number of fields are left out; empty fields are no values.
+    shuffled. All columns are counted side by side: grouping the values by column would sort them, since texts are kept for
+    the first misfits. Headers, blank lines and lines with another number of fields are left out; empty fields are no values.
     """
     text = strip_one_cr(F.col("line"))
     fields = lines.where("line_no != 1").select("file", "line_no", text.alias("text")).where("text != ''").select("file", "line_no", F.explode(F.array(split_fields(F.col("text")))).alias("fields"))
-    values = fields.where(F.size("fields") == len(names)).select("file", "line_no", F.posexplode("fields").alias("place", "value")).where("value is not null")
-    counts = []
-    for name, fits in fitting_types(F.col("value")).items():
-        first = F.min(F.when(~fits, F.struct("file", "line_no", "value")))
-        counts.append(F.struct(F.lit(name).alias("type"), F.count_if(fits).alias("fitting"), F.count_if(~fits).alias("failing"), first.alias("first")))
-    found = values.groupBy("place").agg(F.array(*counts).alias("types"))
-    every = lines.sparkSession.createDataFrame(list(enumerate(names)), "place int, column_name string")
-    none = F.array(*[F.struct(F.lit(t).alias("type"), F.lit(0).cast("long").alias("fitting"), F.lit(0).cast("long").alias("failing"), F.lit(None).cast("struct<file:string,line_no:bigint,value:string>").alias("first")) for t in fitting_types(F.lit(""))])
-    full = F.broadcast(every).join(found, "place", "left").select("column_name", F.inline(F.coalesce("types", none)))
+    # Per column and type: null for no value, else whether it fits.
+    types = list(fitting_types(F.lit("")))
+    fits = F.transform("fields", lambda value: F.when(value.isNotNull(), F.struct(*[fit.alias(name) for name, fit in fitting_types(value).items()])))
+    tested = fields.where(F.size("fields") == len(names)).select("file", "line_no", "fields", F.explode(F.array(fits)).alias("fits"))
+    found = []
+    for place, column in enumerate(names):
+        for name in types:
+            fit = F.col("fits")[place][name]
+            first = F.min(F.when(~fit, F.struct("file", "line_no", F.col("fields")[place].alias("value"))))
+            found.append(F.struct(F.lit(column).alias("column_name"), F.lit(name).alias("type"), F.count_if(fit).alias("fitting"), F.count_if(~fit).alias("failing"), first.alias("first")))
+    full = tested.agg(F.array(*found).alias("found")).select(F.inline("found"))
     return full.select("column_name", "type", "fitting", "failing", F.col("first.value").alias("misfit"), F.col("first.file").alias("misfit_file"), F.col("first.line_no").alias("misfit_line_no"))
 
 

@@ -1,5 +1,6 @@
 import datetime as dt
 
+from rosterstar.plans.evidence import count_type_evidence
 from rosterstar.sources.landing import HEADER, classify_lines
 
 # Made-up extract lines exercising each landing rule.
@@ -115,3 +116,14 @@ def test_only_whole_files_are_admitted(spark, sf01, tmp_path):
     assert {r.file for r in files} == landed.keys() | declared.keys()
     whole = {f for f, t in landed.items() if f in declared and (len(t), total(t)) == (declared[f].line_count, declared[f].crc_total)}
     assert whole == {r.file for r in files if r.status == "complete"} and whole
+
+
+def test_type_evidence_counts_without_sorting_values(spark):
+    # Made-up lines of two fields; the last has three.
+    lines = ["a,b", "1,x", ",2020-02-30", "-2.5,2020-02-29", "", "y,7", "1,2,3"]
+    df = spark.createDataFrame([("f.csv", n, line) for n, line in enumerate(lines, 1)], "file string, line_no bigint, line string")
+    found = count_type_evidence(df, ["a", "b"])
+    assert "Sort [" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("a", "date", 0, 3, "1", "f.csv", 2), ("a", "decimal", 2, 1, "y", "f.csv", 6), ("a", "integer", 1, 2, "-2.5", "f.csv", 4),
+        ("b", "date", 1, 3, "x", "f.csv", 2), ("b", "decimal", 1, 3, "x", "f.csv", 2), ("b", "integer", 1, 3, "x", "f.csv", 2)]
