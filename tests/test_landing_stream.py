@@ -114,3 +114,12 @@ def test_silences_do_not_depend_on_the_batches(spark, tmp_path):
         found = read_batches(spark, f"{out}/table").select("id", F.unix_seconds("last_seen").alias("at"), F.unix_seconds("overdue_since").alias("since"), "job_status").collect()
         at = lambda week: int((start + dt.timedelta(weeks=week)).timestamp())
         assert sorted(map(tuple, found)) == sorted((i, at(w), at(w + 8), f"week {w}") for i, w in silent)
+
+
+def test_many_small_files_make_one_batch(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for i in range(60):
+        (tmp_path / "landing" / f"{i:02}.csv").write_text("header\n" + RECORD.format(i, 2001) + "\n")
+    out = f"file://{tmp_path}/overdue"
+    finish([stream_overdue_officers(spark, f"file://{tmp_path}/landing", f"{out}/table", f"{out}/state", f"{out}/checkpoint")])
+    assert len(batch_folders(spark, f"{out}/state")) == 1
