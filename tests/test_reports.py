@@ -5,7 +5,7 @@ import pytest
 from rosterstar.plans import reports
 
 
-@pytest.mark.parametrize("report", [reports.age_at_appointment_by_source])
+@pytest.mark.parametrize("report", [reports.age_at_appointment_by_source, reports.approx_age_quantiles_by_pay_level])
 def test_equal_rows_meet_before_they_are_held_in_memory(spark, sf001, report):
     plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     # Plans read from the result down to the tables: no aggregation lies below the shuffle by id.
