@@ -47,3 +47,17 @@ def test_a_column_without_repeats_determines_all(spark):
 
 def test_an_empty_table_has_none(spark):
     assert find_dependencies(spark.createDataFrame([], "a int, b string")).count() == 0
+
+
+def test_leaves_no_shuffle_files_behind(spark):
+    kept = lambda: {f.getName() for f in _files(spark) if f.getName().startswith("shuffle_")}
+    rows = spark.range(2000).selectExpr("id % 7 a", "id % 11 b", "id % 13 c", "id % 500 d").repartition(3)
+    before = kept()
+    found = find_dependencies(rows).collect()
+    assert {tuple(r.determinant) for r in found} == {("a", "d"), ("b", "d"), ("c", "d")}
+    assert kept() <= before
+
+
+def _files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return [files.apply(i) for i in range(files.size())]
