@@ -4,7 +4,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from rosterstar.operators.schema import RequiredColumnsError
+from rosterstar.operators.schema import RequiredColumnsError, enforce_required
 from rosterstar.plans.pipeline import etl_direct, publish_table
 from rosterstar.sinks.csv import csv_location, write_csv
 from rosterstar.sinks.warehouse import (
@@ -16,6 +16,7 @@ from rosterstar.sinks.warehouse import (
     table_location,
     truncate_load,
 )
+from rosterstar.sources.csv import scan_csv_typed
 from rosterstar.specs import WIDE_SCHEMA, officers_table_spec
 from tests.rows import lookups, officer, officers_df
 
@@ -95,3 +96,19 @@ def test_line_breaks_and_empty_texts_survive_the_direct_job(spark, tmp_uri):
             return tables[name]
 
     assert {r.id: r.name for r in etl_direct(spark, Source(), f"{tmp_uri}/direct").collect()} == dict(enumerate(names))
+
+
+def test_a_load_is_checked_in_one_reading_of_its_files(spark, tmp_uri):
+    spec, src = spec_for(tmp_uri, "one_reading"), f"{tmp_uri}/incomplete"
+    write_csv(spark.createDataFrame([wide_row(1, D(2011, 1, 1), name=None)], WIDE_SCHEMA), src)
+    files = [csv_location(spark, src)]
+
+    def jobs(check):
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "check of a load")
+        with pytest.raises(RequiredColumnsError):
+            check()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    single = jobs(lambda: enforce_required(scan_csv_typed(spark, files, spec.schema, check=False), list(spec.required)))
+    assert jobs(lambda: truncate_load(spark, files, spec)) == single
