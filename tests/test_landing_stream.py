@@ -4,6 +4,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rosterstar.operators.star import measure_lookups
 from rosterstar.sinks.datasets import append_batch, batch_folders, merge_batches, read_batches
 from rosterstar.sources.tables import load_star_files
 from rosterstar.streaming.landing_stream import appointments_by_year_result, stream_appointments_by_year, stream_landing_to_table, stream_overdue_officers
@@ -123,3 +124,13 @@ def test_many_small_files_make_one_batch(spark, tmp_path):
     out = f"file://{tmp_path}/overdue"
     finish([stream_overdue_officers(spark, f"file://{tmp_path}/landing", f"{out}/table", f"{out}/state", f"{out}/checkpoint")])
     assert len(batch_folders(spark, f"{out}/state")) == 1
+
+
+def test_lookups_are_measured_once_for_all_batches(spark, landing, tmp_uri, sf001, monkeypatch):
+    measured = []
+    count = lambda dims: measured.append(1) or measure_lookups(dims)
+    monkeypatch.setattr("rosterstar.operators.star.measure_lookups", count)
+    monkeypatch.setattr("rosterstar.streaming.landing_stream.measure_lookups", count, raising=False)
+    dims = load_star_files(spark, sf001).dims
+    finish([stream_landing_to_table(spark, landing, dims, f"{tmp_uri}/table", f"{tmp_uri}/bad", f"{tmp_uri}/checkpoint", max_files_per_trigger=1)])
+    assert len(batch_folders(spark, f"{tmp_uri}/table")) == len(FILES) and len(measured) == 1
