@@ -1,10 +1,13 @@
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rosterstar.sinks.csv import csv_location, read_csv_dataset, read_with_empty_texts, write_csv
 from rosterstar.sinks.datasets import current_snapshot, publish
 from rosterstar.sources.csv import scan_csv_inferred, scan_csv_typed
+from rosterstar.sources.tables import spread_if_few_partitions
 
 AWKWARD = ["NULL", "N.A.", "a,b", 'say "hi"', " lead", "trail ", "two  spaces", "Ünïcode देवनागरी", "007",
            "two\nlines", "a\r\nb", "\rc", "\n", "\x01", "\x00 first", "\t", '"', 'a"\n"b', "\\", "#"]
@@ -100,3 +103,9 @@ def test_typed_read_fails_on_a_bad_value_in_an_unused_column(spark, tmp_path):
     (tmp_path / "bad.csv").write_text("a,b\n1,2020-01-01\n2,never\n")
     with pytest.raises(Exception, match="MALFORMED|Malformed|FAILED_READ|parse"):
         scan_csv_typed(spark, str(tmp_path), spark.createDataFrame([], "a int, b date").schema).select("a")
+
+
+def test_rows_stay_where_they_are_if_most_cores_have_some(spark):
+    cores = spark.sparkContext.defaultParallelism
+    for parts, spread in ((cores - 1, cores - 1), (1, cores)) if cores > 2 else ():
+        assert spread_if_few_partitions(spark.range(0, 1000, 1, parts)).rdd.getNumPartitions() == spread
