@@ -105,6 +105,13 @@ def test_typed_read_fails_on_a_bad_value_in_an_unused_column(spark, tmp_path):
         scan_csv_typed(spark, str(tmp_path), spark.createDataFrame([], "a int, b date").schema).select("a")
 
 
+def test_zones_take_less_room_than_their_text(spark, tmp_uri):
+    rows = spark.range(20_000).select("id", F.lit("Department of Public Works").alias("dept"))
+    folder = write_csv(rows, f"{tmp_uri}/zone").removeprefix("file://")
+    assert sum(os.path.getsize(f"{folder}/{f}") for f in os.listdir(folder)) < 20_000 * 32 / 3
+    assert read_csv_dataset(spark, f"{tmp_uri}/zone", rows.schema).exceptAll(rows).isEmpty()
+
+
 def test_rows_stay_where_they_are_if_most_cores_have_some(spark):
     cores = spark.sparkContext.defaultParallelism
     for parts, spread in ((cores - 1, cores - 1), (1, cores)) if cores > 2 else ():
