@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 from rosterstar.operators.star import BROADCAST_MAX_ROWS
 from rosterstar.session import new_run_id, scratch_dir
 from rosterstar.sinks.datasets import current_snapshot, publish_parquet, read_parquet, snapshot_path
-from rosterstar.sinks.warehouse import layout_for_table, stored_schema
+from rosterstar.sinks.warehouse import layout_for_table, sort_for_table, stored_schema
 from rosterstar.specs import TableSpec
 
+#: Rows of 64 flags each.
+FLAG_ROWS = 1 << 20
+
 
 def _versions(spec: TableSpec) -> str:
     return f"{spec.location.rstrip('/')}/versions"
@@ -49,10 +52,16 @@ def _read_folders(spark: SparkSession, spec: TableSpec, folders: dict[int, str])
     return spark.read.schema(spec.schema).parquet(*sorted(folders.values())) if folders else spark.createDataFrame([], spec.schema)
 
 
-def _write_years(rows: DataFrame, spec: TableSpec) -> dict[int, str]:
-    """Write rows to new folders, one per year."""
+def _write_years(rows: DataFrame, spec: TableSpec, in_place: DataFrame | None = None) -> dict[int, str]:
+    """Write rows to new folders, one per year.
+
+    Rows given as ``in_place`` come from files of the table. They lie together by year already, so they are sorted where
+    they are read instead of being moved, and make no more files than they were read from.
+    """
     spark, path = rows.sparkSession, f"{spec.location.rstrip('/')}/years/{new_run_id()}"
     layout_for_table(rows, spec).write.partitionBy(spec.partition_column).parquet(path)
+    if in_place is not None:
+        sort_for_table(in_place, spec).write.mode("append").partitionBy(spec.partition_column).parquet(path)
     years = spark.read.schema(stored_schema(spec)).parquet(path).select(spec.partition_column).distinct().collect()
     return {r[0]: f"{path}/{spec.partition_column}={r[0]}" for r in years}
 
@@ -74,6 +83,17 @@ def _same_values(columns: list[str], a: str, b: str) -> Column:
     return F.struct(*[F.col(f"{a}.{c}") for c in columns]).eqNullSafe(F.struct(*[F.col(f"{b}.{c}") for c in columns]))
 
 
+def _by_flag(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Split rows: those that may have one of the keys, and those that surely have none.
+
+    Each key sets one bit in a table of fixed size, which is sent to the rows. So rows without a key need not be moved.
+    """
+    at, bit = F.pmod(F.xxhash64(key), F.lit(FLAG_ROWS)).alias("flag_row"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({key}), 58) as int))")
+    flags = keys.select(at, bit.alias("bit")).groupBy("flag_row").agg(F.bit_or("bit").alias("flags"))
+    flagged = rows.withColumn("flag_row", at).join(F.broadcast(flags), "flag_row", "left").withColumn("flagged", F.coalesce(F.col("flags").bitwiseAND(bit) != 0, F.lit(False)))
+    return flagged.where("flagged").select(*rows.columns), flagged.where("not flagged").select(*rows.columns)
+
+
 def replace_rows_by_key(rows: DataFrame, spec: TableSpec, key: str = "id") -> list[int]:
     """Put each row in place of all the table's rows with its key, in whatever year they lie; returns the years rewritten.
 
@@ -86,12 +106,10 @@ def replace_rows_by_key(rows: DataFrame, spec: TableSpec, key: str = "id") -> li
     new = read_parquet(spark, f"{folder}/rows")
     small = new.count() <= BROADCAST_MAX_ROWS
 
-    def hinted(keys: DataFrame) -> DataFrame:
-        return F.broadcast(keys) if small else keys
-
     years = table_years(spark, spec)
     old = _read_folders(spark, spec, years)
-    met = old.alias("old").join(hinted(new).alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"))
+    candidates = old if small else _by_flag(old, new, key)[0]
+    met = candidates.alias("old").join((F.broadcast(new) if small else new).alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"))
     found = met.groupBy(F.col(f"old.{key}").alias(key)).agg(
         F.count("*").alias("rows"), F.bool_and(_same_values(columns, "old", "new")).alias("same"), F.collect_set(F.year(F.col(f"old.{spec.date_column}"))).alias("years"))
     changed = new.join(found, key, "left").where("rows is null or rows > 1 or not same")
@@ -100,7 +118,12 @@ def replace_rows_by_key(rows: DataFrame, spec: TableSpec, key: str = "id") -> li
 
     touched = sorted(r["year"] for r in changed.select(F.explode("years").alias("year")).distinct().collect())
     if touched:
-        kept = _read_folders(spark, spec, {y: years[y] for y in touched if y in years}).join(hinted(changed.select(key)), key, "left_anti")
-        written = _write_years(kept.select(*columns).unionByName(changed.select(*columns)), spec)
+        old, keys = _read_folders(spark, spec, {y: years[y] for y in touched if y in years}), changed.select(key)
+        if small:
+            moved, kept = changed.select(*columns), old.join(F.broadcast(keys), key, "left_anti").select(*columns)
+        else:
+            candidates, kept = _by_flag(old, keys, key)
+            moved = changed.select(*columns).unionByName(candidates.join(keys, key, "left_anti").select(*columns))
+        written = _write_years(moved, spec, in_place=kept)
         _publish_version(spark, spec, {y: f for y, f in years.items() if y not in touched} | written)
     return touched

@@ -47,6 +47,26 @@ def test_repeated_rows_of_a_refreshed_key_become_one(spark, table):
     assert rows_of(year_table.read_year_table(spark, table).where("id = 1")) == [wide(1, 2001)]
 
 
+def test_many_new_rows_replace_the_same_rows_as_few(spark, table, monkeypatch):
+    monkeypatch.setattr(year_table, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(year_table, "FLAG_ROWS", 1)
+    year_table.replace_year_table(spark.createDataFrame([wide(i, 2001 + i % 3) for i in range(200)], WIDE_SCHEMA), table)
+    assert year_table.replace_rows_by_key(spark.createDataFrame([wide(i, 2001 + i % 2) for i in range(0, 60, 3)], WIDE_SCHEMA), table) == [2001, 2002]
+    expected = [wide(i, 2001 + i % 2 if i < 60 and i % 3 == 0 else 2001 + i % 3) for i in range(200)]
+    assert rows_of(year_table.read_year_table(spark, table)) == sorted(expected, key=str)
+
+
+def test_rows_that_stay_are_not_moved(spark, table, monkeypatch):
+    laid_out = []
+    layout = year_table.layout_for_table
+    monkeypatch.setattr(year_table, "layout_for_table", lambda rows, spec: laid_out.append(rows.count()) or layout(rows, spec))
+    year_table.replace_year_table(spark.createDataFrame([wide(i, 2001) for i in range(90)], WIDE_SCHEMA), table)
+    for most in (10, 0):
+        monkeypatch.setattr(year_table, "BROADCAST_MAX_ROWS", most)
+        year_table.replace_rows_by_key(spark.createDataFrame([wide(5, 2001, f"Band {most}")], WIDE_SCHEMA), table)
+    assert laid_out[0] == 90 and max(laid_out[1:]) < 10
+
+
 def test_a_stopped_refresh_leaves_the_table_readable(spark, table, monkeypatch):
     before = rows_of(year_table.read_year_table(spark, table))
 
