@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterstar.functions.text import strings_empty_as_null
-from rosterstar.operators.star import label_records
+from rosterstar.operators.star import BROADCAST_MAX_ROWS, label_records
 from rosterstar.plans.landing import TRANSFORM_LANDING_FILES_SQL, file_admission, landing_lines
 from rosterstar.plans.published import PUBLISHED_ROWS_SQL, published_rows
 from rosterstar.session import scratch_dir
@@ -70,21 +70,36 @@ SELECT {_WIDE} FROM latest UNION ALL SELECT {_WIDE} FROM ({PUBLISHED_ROWS_SQL})
 """
 
 
+def row_hashes(columns: list[str]) -> list[Column]:
+    """Two independent hashes of a row. Hashing passes over nulls, so where they stand is hashed too."""
+    return [F.xxhash64(F.lit(seed), *columns, *[F.col(c).isNull() for c in columns]) for seed in (1, 2)]
+
+
 def compare_years(first: DataFrame, second: DataFrame, date_column: str) -> DataFrame:
     """(year, first_rows, second_rows, agree) for two copies of a table, by a sum of row hashes that no order changes."""
     both = first.withColumn("side", F.lit(1)).unionByName(second.withColumn("side", F.lit(2)))
-    rows, total = F.struct(*first.columns), {}
+    hashes, total = row_hashes(first.columns), {}
     for side in (1, 2):
         mine = F.col("side") == side
         # Two independent hashes of the row and a count: copies that differ practically never agree in all three.
-        total[side] = [F.count(F.when(mine, 1)), *[F.coalesce(F.sum(F.when(mine, F.xxhash64(F.lit(seed), F.to_json(rows, {"ignoreNullFields": "false"})).cast("decimal(38,0)"))), F.lit(0)) for seed in (1, 2)]]
+        total[side] = [F.count(F.when(mine, 1)), *[F.coalesce(F.sum(F.when(mine, h.cast("decimal(38,0)"))), F.lit(0)) for h in hashes]]
     agree = reduce(lambda a, b: a & b, [a == b for a, b in zip(total[1], total[2])])
     return both.groupBy(F.year(date_column).alias("year")).agg(total[1][0].alias("first_rows"), total[2][0].alias("second_rows"), agree.alias("agree"))
 
 
 def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
-    """Each distinct row that two copies don't hold equally often, with first_count and second_count."""
+    """Each distinct row that two copies don't hold equally often, with first_count and second_count.
+
+    Rows are compared by two hashes first, so that only those that differ are moved whole.
+    """
     both = first.withColumn("side", F.lit(1)).unionByName(second.select(*first.columns).withColumn("side", F.lit(2)))
+    hashes = [h.alias(f"hash_{i}") for i, h in enumerate(row_hashes(first.columns))]
+    surplus = F.sum(F.when(F.col("side") == 1, 1).otherwise(-1))
+    folder = scratch_dir(first.sparkSession, "differing_hashes")
+    publish_parquet(both.select("side", *hashes).groupBy("hash_0", "hash_1").agg(surplus.alias("surplus")).where("surplus != 0").drop("surplus"), folder)
+    differ = read_parquet(first.sparkSession, folder)
+    differ = F.broadcast(differ) if differ.count() <= BROADCAST_MAX_ROWS else differ
+    both = both.select("*", *hashes).join(differ, ["hash_0", "hash_1"], "left_semi")
     counts = [F.count(F.when(F.col("side") == side, 1)).alias(name) for side, name in ((1, "first_count"), (2, "second_count"))]
     return both.groupBy(*first.columns).agg(*counts).where("first_count != second_count")
 

@@ -134,3 +134,12 @@ def test_differences_between_versions(spark, table, tmp_uri):
     assert rows_of(found) == sorted([(*wide(1, 2001), 2, 1), (*wide(3, 2002), 1, 0), (*wide(3, 2002, cadre="BC"), 0, 1)], key=str)
     assert {r.year: r.agree for r in refresh.read_parquet(spark, f"{tmp_uri}/report").collect()} == {2001: False, 2002: False, 2003: True, 2004: True}
     assert refresh.locate_table_differences(spark, (table, after), (table, after), f"{tmp_uri}/report").count() == 0
+
+
+def test_only_differing_rows_are_compared_whole(spark):
+    # Equal values in other columns: nulls must count for the hash.
+    first = spark.createDataFrame([("a", None, 1), ("b", "b", 2), ("b", "b", 2), ("c", None, None)], "x string, y string, z int")
+    second = spark.createDataFrame([(None, "a", 1), ("b", "b", 2), ("c", None, None)], "x string, y string, z int")
+    found = refresh.differing_rows(first, second)
+    assert rows_of(found) == sorted([("a", None, 1, 1, 0), (None, "a", 1, 0, 1), ("b", "b", 2, 2, 1)], key=str)
+    assert "hash_0" in found._jdf.queryExecution().executedPlan().toString()
