@@ -15,15 +15,13 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterstar.operators.keys import split_by_flags
 from rosterstar.operators.star import BROADCAST_MAX_ROWS
 from rosterstar.session import new_run_id, scratch_dir
 from rosterstar.sinks.datasets import current_snapshot, publish_parquet, read_parquet, snapshot_path
 from rosterstar.sinks.warehouse import layout_for_table, sort_for_table, stored_schema
 from rosterstar.specs import TableSpec
 
-#: Rows of 64 flags each.
-FLAG_ROWS = 1 << 20
-
 
 def _versions(spec: TableSpec) -> str:
     return f"{spec.location.rstrip('/')}/versions"
@@ -83,17 +81,6 @@ def _same_values(columns: list[str], a: str, b: str) -> Column:
     return F.struct(*[F.col(f"{a}.{c}") for c in columns]).eqNullSafe(F.struct(*[F.col(f"{b}.{c}") for c in columns]))
 
 
-def _by_flag(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Split rows: those that may have one of the keys, and those that surely have none.
-
-    Each key sets one bit in a table of fixed size, which is sent to the rows. So rows without a key need not be moved.
-    """
-    at, bit = F.pmod(F.xxhash64(key), F.lit(FLAG_ROWS)).alias("flag_row"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(xxhash64({key}), 58) as int))")
-    flags = keys.select(at, bit.alias("bit")).groupBy("flag_row").agg(F.bit_or("bit").alias("flags"))
-    flagged = rows.withColumn("flag_row", at).join(F.broadcast(flags), "flag_row", "left").withColumn("flagged", F.coalesce(F.col("flags").bitwiseAND(bit) != 0, F.lit(False)))
-    return flagged.where("flagged").select(*rows.columns), flagged.where("not flagged").select(*rows.columns)
-
-
 def replace_rows_by_key(rows: DataFrame, spec: TableSpec, key: str = "id") -> list[int]:
     """Put each row in place of all the table's rows with its key, in whatever year they lie; returns the years rewritten.
 
@@ -108,7 +95,7 @@ def replace_rows_by_key(rows: DataFrame, spec: TableSpec, key: str = "id") -> li
 
     years = table_years(spark, spec)
     old = _read_folders(spark, spec, years)
-    candidates = old if small else _by_flag(old, new, key)[0]
+    candidates = old if small else split_by_flags(old, new, key)[0]
     met = candidates.alias("old").join((F.broadcast(new) if small else new).alias("new"), F.col(f"old.{key}") == F.col(f"new.{key}"))
     found = met.groupBy(F.col(f"old.{key}").alias(key)).agg(
         F.count("*").alias("rows"), F.bool_and(_same_values(columns, "old", "new")).alias("same"), F.collect_set(F.year(F.col(f"old.{spec.date_column}"))).alias("years"))
@@ -122,7 +109,7 @@ def replace_rows_by_key(rows: DataFrame, spec: TableSpec, key: str = "id") -> li
         if small:
             moved, kept = changed.select(*columns), old.join(F.broadcast(keys), key, "left_anti").select(*columns)
         else:
-            candidates, kept = _by_flag(old, keys, key)
+            candidates, kept = split_by_flags(old, keys, key)
             moved = changed.select(*columns).unionByName(candidates.join(keys, key, "left_anti").select(*columns))
         written = _write_years(moved, spec, in_place=kept)
         _publish_version(spark, spec, {y: f for y, f in years.items() if y not in touched} | written)

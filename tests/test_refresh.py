@@ -6,6 +6,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
+from rosterstar.operators import keys
 from rosterstar.plans import refresh
 from rosterstar.sinks import year_table
 from rosterstar.specs import WIDE_SCHEMA, officers_table_spec
@@ -49,7 +50,7 @@ def test_repeated_rows_of_a_refreshed_key_become_one(spark, table):
 
 def test_many_new_rows_replace_the_same_rows_as_few(spark, table, monkeypatch):
     monkeypatch.setattr(year_table, "BROADCAST_MAX_ROWS", 0)
-    monkeypatch.setattr(year_table, "FLAG_ROWS", 1)
+    monkeypatch.setattr(keys, "FLAG_ROWS", 1)
     year_table.replace_year_table(spark.createDataFrame([wide(i, 2001 + i % 3) for i in range(200)], WIDE_SCHEMA), table)
     assert year_table.replace_rows_by_key(spark.createDataFrame([wide(i, 2001 + i % 2) for i in range(0, 60, 3)], WIDE_SCHEMA), table) == [2001, 2002]
     expected = [wide(i, 2001 + i % 2 if i < 60 and i % 3 == 0 else 2001 + i % 3) for i in range(200)]
